@@ -40,13 +40,17 @@ def carries_tag(text: Column | str, tracked=TRACKED_TAGS) -> Column:
     return F.arrays_overlap(hashtags(text), F.array(*[F.lit(t.lower()) for t in tracked]))
 
 
-def sentiment_score(text: Column | str, lexicon=LEXICON, negation: str = NEGATION,
-                    alpha: float = ALPHA) -> Column:
-    """Lexicon score of a text in (-1, 1); 0 when no lexicon word occurs.
+def sentiment_tokens(text: Column | str) -> Column:
+    """Tokens for scoring: non-ASCII deleted, lower-cased, maximal runs of a-z."""
+    return F.regexp_extract_all(F.lower(strip_non_ascii(text)), F.lit("([a-z]+)"), 1)
+
+
+def lexicon_score(tokens: Column | str, lexicon=LEXICON, negation: str = NEGATION,
+                  alpha: float = ALPHA) -> Column:
+    """Lexicon score in (-1, 1) of a token array; 0 when no lexicon word occurs.
 
-    Non-ASCII characters are deleted, the text is lower-cased and tokens are runs of
-    a-z."""
-    tokens = F.regexp_extract_all(F.lower(strip_non_ascii(text)), F.lit("([a-z]+)"), 1)
+    Pass a materialised token column: the array is read once per token."""
+    tokens = col_of(tokens)
     valence = F.create_map(*[F.lit(x) for kv in lexicon.items() for x in kv])
 
     def signed(token: Column, i: Column) -> Column:
@@ -58,6 +62,13 @@ def sentiment_score(text: Column | str, lexicon=LEXICON, negation: str = NEGATIO
     return total / F.sqrt(total * total + F.lit(float(alpha)))
 
 
+def sentiment_score(text: Column | str, lexicon=LEXICON, negation: str = NEGATION,
+                    alpha: float = ALPHA) -> Column:
+    """``lexicon_score`` of a text's tokens, as one expression (for small inputs; jobs
+    materialise the tokens first with ``with_sentiment_score``)."""
+    return lexicon_score(sentiment_tokens(text), lexicon, negation, alpha)
+
+
 def sentiment_label(score: Column | str) -> Column:
     s = col_of(score)
     return F.when(s > 0, "positive").when(s < 0, "negative").otherwise("neutral")

@@ -56,3 +56,13 @@ def replicate(df: DataFrame, count_col: str) -> DataFrame:
 def distinct_keys(df: DataFrame, key: Column, name: str) -> DataFrame:
     """Distinct non-null values of an expression, as a one-column key table."""
     return df.select(key.alias(name)).where(F.col(name).isNotNull()).distinct()
+
+
+def computed(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated once per row.
+
+    Filters on a plain derived column are pushed below it with the expression copied
+    in, so an expensive expression (HTML extraction, tokenising) would run once per
+    reference.  A one-element generator yields a new column that predicates cannot
+    be pushed through, so the expression runs exactly once."""
+    return df.select("*", F.explode(F.array(expr)).alias(name))

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.messages import (TRACKED_TAGS, carries_tag, decode_lenient, flag, is_utf8,
-                                        sentiment_label, sentiment_score, value_text)
+                                        lexicon_score, sentiment_label, sentiment_tokens,
+                                        value_text)
 from tessera.functions.text import hashtags, split_sentences, strip_non_ascii
+from tessera.operators.relational import computed
 from tessera.sources.tables import read_table
 
 KEYS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts"]
@@ -41,14 +43,19 @@ def tracked_messages(decoded: DataFrame, tracked=TRACKED_TAGS) -> DataFrame:
                            .select("kafka_partition", "kafka_offset", "text", "kafka_ts"))
 
 
+def with_sentiment_score(df: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``score``: tokens are computed once per row, then scored with the lexicon."""
+    scored = computed(df, "_tokens", sentiment_tokens(text))
+    return computed(scored, "score", lexicon_score("_tokens")).drop("_tokens")
+
+
 def score_sentiment(decoded: DataFrame) -> DataFrame:
-    return tweets(decoded).select("kafka_partition", "kafka_offset",
-                                  sentiment_score("text").alias("score"))
+    return with_sentiment_score(tweets(decoded)).select("kafka_partition", "kafka_offset", "score")
 
 
 def sentiment_records(decoded: DataFrame, tracked=TRACKED_TAGS) -> DataFrame:
     """One record per tracked message: ASCII text, score, label, one set flag, time."""
-    rows = tracked_messages(decoded, tracked).withColumn("score", sentiment_score("text"))
+    rows = with_sentiment_score(tracked_messages(decoded, tracked))
     return rows.select(
         "kafka_partition", "kafka_offset", strip_non_ascii("text").alias("text"), "score",
         sentiment_label("score").alias("sentiment"),

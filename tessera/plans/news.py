@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.news import (LANGUAGE_PROFILES, article_text, canonical_url, clean_text,
                                     language_profile, parse_feed_date)
-from tessera.operators.relational import pick_per_key
-from tessera.plans.stories import parse_story_files, passes_screen
+from tessera.operators.relational import computed, pick_per_key
+from tessera.plans.stories import parse_story_files, screened
 from tessera.sources.tables import read_table
 
 MAX_POSITION = 100
@@ -116,9 +116,9 @@ def clean_article_text(feed_items: DataFrame) -> DataFrame:
 def news_ingest(scanned: DataFrame, story_files: DataFrame) -> DataFrame:
     """New, cleaned articles that pass the violence screen, one per canonical link."""
     items = new_items(scanned, story_files, extra=("lang", "published_ts", "html"))
-    texts = items.where(F.col("html").isNotNull()).withColumn(
-        "text", clean_text("site", article_text("html")))
-    accepted = texts.where((F.col("text") != "") & passes_screen("text"))
+    texts = computed(items.where(F.col("html").isNotNull()), "text",
+                     clean_text("site", article_text("html")))
+    accepted = screened(texts.where(F.col("text") != ""), "text")
     return accepted.select("canonical_url", "url", "title", "published_ts", "site", "lang", "text")
 
 

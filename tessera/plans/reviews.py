@@ -47,10 +47,8 @@ def top_rated_details(reviews: DataFrame, businesses: DataFrame, k: int = TOP_K)
     best = top_rated(reviews, k)
     listed = businesses.select(trim_id("business_id").alias("business_id"),
                                "full_address", "categories")
-    candidates = listed.join(F.broadcast(best.select("business_id")), "business_id", "left_semi")
-    one_listing = pick_per_key(candidates, ["business_id"], ["full_address", "categories"], [])
-    return (best.join(one_listing, "business_id", "inner")
-                .select("business_id", "full_address", "categories", "avg_stars"))
+    joined = listed.join(F.broadcast(best), "business_id", "inner")
+    return pick_per_key(joined, ["business_id"], ["full_address", "categories"], ["avg_stars"])
 
 
 def top_rated_listed(reviews: DataFrame, businesses: DataFrame, k: int = TOP_K) -> DataFrame:

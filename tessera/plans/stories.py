@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import split_sentences, strip_non_ascii, tokenize, trim_space
+from tessera.operators.relational import computed
 from tessera.sources.tables import read_table
 
 # Keyword screen for violent events: a story passes with at least one include token
@@ -91,13 +92,13 @@ def story_sentences(stories: DataFrame) -> DataFrame:
                 strip_non_ascii("piece").alias("sentence"))
 
 
-def passes_screen(text: Column | str, include: Sequence[str] = VIOLENCE_TERMS,
+def screen_tokens(tokens: Column | str, include: Sequence[str] = VIOLENCE_TERMS,
                   exclude: Sequence[str] = DISASTER_TERMS, phrases: bool = False) -> Column:
     """True when some token equals an include term and none equals an exclude term.
 
     Matching is exact (case and punctuation count).  With ``phrases``, multi-word
     terms match runs of tokens as well."""
-    tokens = tokenize(text)
+    tokens = F.col(tokens) if isinstance(tokens, str) else tokens
 
     def hit(terms: Sequence[str]) -> Column:
         found = F.arrays_overlap(tokens, F.array(*[F.lit(t) for t in terms]))
@@ -111,8 +112,21 @@ def passes_screen(text: Column | str, include: Sequence[str] = VIOLENCE_TERMS,
     return hit(include) & ~hit(exclude)
 
 
+def passes_screen(text: Column | str, include: Sequence[str] = VIOLENCE_TERMS,
+                  exclude: Sequence[str] = DISASTER_TERMS, phrases: bool = False) -> Column:
+    """``screen_tokens`` of the white-space tokens of a text."""
+    return screen_tokens(tokenize(text), include, exclude, phrases)
+
+
+def screened(df: DataFrame, text: str, include: Sequence[str] = VIOLENCE_TERMS,
+             exclude: Sequence[str] = DISASTER_TERMS, phrases: bool = False) -> DataFrame:
+    """Rows whose ``text`` passes the screen; the text is tokenised once per row."""
+    tokens = computed(df, "_tokens", tokenize(text))
+    return tokens.where(screen_tokens("_tokens", include, exclude, phrases)).drop("_tokens")
+
+
 def violence_screened_stories(stories: DataFrame) -> DataFrame:
-    return stories.where(passes_screen("story")).select("doc_id")
+    return screened(stories, "story").select("doc_id")
 
 
 def role_spans(frames: str = "frames", roles: Sequence[str] = EVENT_ROLES) -> Column:
