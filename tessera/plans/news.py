@@ -16,6 +16,7 @@ from tessera.functions.news import (LANGUAGE_PROFILES, article_text, canonical_u
                                     language_profile, parse_feed_date)
 from tessera.operators.relational import computed, pick_per_key
 from tessera.plans.stories import parse_story_files, screened
+from tessera.sources.messages import publish
 from tessera.sources.tables import read_table
 
 MAX_POSITION = 100
@@ -128,13 +129,7 @@ def publish_texts(articles: DataFrame, topic: str = "news_text", fmt: str = "kaf
 
     With ``fmt='kafka'`` the options name the brokers; any other format writes the
     same (topic, value) rows to ``path`` for systems that pick files up."""
-    messages = articles.select(F.lit(topic).alias("topic"),
-                               F.col("text").cast("binary").alias("value"))
-    writer = messages.write.format(fmt).options(**(options or {}))
-    if fmt == "kafka":
-        writer.save()
-    else:
-        writer.mode("append").save(path)
+    publish(articles, "text", topic, fmt, options, path)
 
 
 def store_documents(articles: DataFrame) -> DataFrame:
