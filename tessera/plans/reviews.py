@@ -52,10 +52,18 @@ def top_rated_details(reviews: DataFrame, businesses: DataFrame, k: int = TOP_K)
 
 
 def top_rated_listed(reviews: DataFrame, businesses: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Join every listing first, remove identical rows, then rank; unlisted ids take no place."""
+    """Join listings first, remove identical rows, then rank; unlisted ids take no place,
+    and a business listed with two different texts can fill two places.
+
+    The first ``k`` rows come from at most the ``k`` best listed ids, so the ids are
+    ranked first (a semi join carries ids only) and just those ``k`` ids, broadcast,
+    pick up their listings: addresses and categories never shuffle."""
     listed = businesses.select(trim_id("business_id").alias("business_id"),
                                "full_address", "categories")
-    joined = business_averages(reviews).join(listed, "business_id", "inner").distinct()
+    listed_ids = listed.select("business_id").distinct()
+    best_ids = top_k(business_averages(reviews).join(listed_ids, "business_id", "left_semi"),
+                     [F.desc("avg_stars"), F.asc("business_id")], k)
+    joined = listed.join(F.broadcast(best_ids), "business_id", "inner").distinct()
     order = [F.desc("avg_stars"), F.asc_nulls_first("business_id"),
              F.asc_nulls_first("full_address"), F.asc_nulls_first("categories")]
     return top_k(joined.select("business_id", "full_address", "categories", "avg_stars"), order, k)
