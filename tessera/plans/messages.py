@@ -181,3 +181,8 @@ FROM (SELECT kafka_partition, kafka_offset,
              string_split(regexp_replace(decode(value), '[^\\x00-\\x7F]', '', 'g'), '. ') AS pieces
       FROM stream_messages WHERE topic = 'news_text' AND try(decode(value)) IS NOT NULL)
 """
+
+UNDECODABLE_MESSAGES_SQL = """
+SELECT topic, kafka_partition, kafka_offset, kafka_ts, value, 'invalid_utf8' AS reason
+FROM stream_messages WHERE try(decode(value)) IS NULL
+"""

@@ -198,6 +198,11 @@ def run_route_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return supported_items(_scanned(spark, data_dir))
 
 
+def run_unsupported_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scanned feed items quarantined for an unsupported language, with the language."""
+    return unsupported_items(_scanned(spark, data_dir))
+
+
 def run_new_feed_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_feed_urls(_scanned(spark, data_dir), read_table(spark, data_dir, "story_files"))
 
@@ -281,6 +286,10 @@ SELECT site, url, fetched_at, lang, CASE lang WHEN 'english' THEN 'en' ELSE 'ar'
 FROM ({_SCAN_SQL}) WHERE lang IN ('english', 'arabic')
 """
 
+UNSUPPORTED_FEED_ITEMS_SQL = f"""
+SELECT site, url, fetched_at, lang FROM ({_SCAN_SQL}) WHERE lang NOT IN ('english', 'arabic')
+"""
+
 EXTRACT_ARTICLE_TEXT_SQL = f"""
 SELECT url, fetched_at, {_article_sql('html')} AS text FROM feed_items WHERE html IS NOT NULL
 """

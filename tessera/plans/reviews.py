@@ -290,6 +290,17 @@ def run_validate_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_businesses(_businesses(spark, data_dir))
 
 
+def run_review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows that validation rejects, with their first problem."""
+    checked = validate_reviews(_reviews(spark, data_dir), _businesses(spark, data_dir))
+    return checked.where(F.col("problem").isNotNull())
+
+
+def run_listing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business listings that validation flags, with their first problem."""
+    return validate_businesses(_businesses(spark, data_dir)).where(F.col("problem").isNotNull())
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states what the job above returns, over the raw tables registered as
 # views under their own names; tests compare the Spark jobs with them.
@@ -414,3 +425,7 @@ SELECT {_TID} AS business_id, full_address,
             WHEN count(*) OVER (PARTITION BY {_TID}) > 1 THEN 'repeated_id' END AS problem
 FROM businesses
 """
+
+REVIEW_QUARANTINE_SQL = f"SELECT * FROM ({VALIDATE_REVIEWS_SQL}) WHERE problem IS NOT NULL"
+
+LISTING_QUARANTINE_SQL = f"SELECT * FROM ({VALIDATE_BUSINESSES_SQL}) WHERE problem IS NOT NULL"

@@ -239,6 +239,11 @@ def run_parse_story_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stories(spark, data_dir)
 
 
+def run_story_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Story files that cannot be used: reason 'invalid_json' or 'no_story'."""
+    return quarantined_stories(read_table(spark, data_dir, "story_files"))
+
+
 def run_story_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return story_sentences(_stories(spark, data_dir))
 
@@ -277,6 +282,15 @@ WHERE json_valid(content) AND json_type(content) = 'OBJECT'
   AND json_type(content, '$.STORY') = 'VARCHAR'
 """
 
+STORY_FILE_QUARANTINE_SQL = """
+SELECT file_name,
+       CASE WHEN NOT json_valid(content) OR json_type(content) <> 'OBJECT' THEN 'invalid_json'
+            ELSE 'no_story' END AS reason
+FROM story_files
+WHERE NOT (json_valid(content) AND json_type(content) = 'OBJECT'
+           AND coalesce(json_type(content, '$.STORY') = 'VARCHAR', false))
+"""
+
 STORY_SENTENCES_SQL = f"""
 SELECT doc_id, CAST(generate_subscripts(pieces, 1) AS INTEGER) AS sent_no,
        regexp_replace(unnest(pieces), '[^\\x00-\\x7F]', '', 'g') AS sentence

@@ -20,7 +20,7 @@ from tessera.plans import messages as M
 from tessera.plans.news import candidate_items, feed_item_scan, stored_links
 from tessera.plans.stories import tag_roles
 from tessera.session import code_fingerprint, shared_dir, stable_key
-from tessera.sources.tables import read_table, read_table_stream
+from tessera.sources.tables import FRAMES_TYPE, read_table, read_table_stream
 from tessera.streaming.runner import (read_output, run_to_end, start, write_batch_outputs,
                                       write_current)
 
@@ -29,6 +29,10 @@ DECODED_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, kafka
 RECORD_SCHEMA = ("kafka_partition int, kafka_offset bigint, text string, score double, "
                  "sentiment string, positive bigint, neutral bigint, negative bigint, "
                  "timestamp timestamp, location struct<lat:double,lon:double>")
+QUARANTINE_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
+                     "value binary, reason string")
+FRAME_SCHEMA = ("kafka_partition int, kafka_offset bigint, sent_no int, sentence string, "
+                f"frames {FRAMES_TYPE}")
 TOTALS_SCHEMA = "positive bigint, neutral bigint, negative bigint"
 HASHTAG_SCHEMA = "hashtag string, n_messages bigint"
 LINK_SCHEMA = "canonical_url string, site string, url string"
@@ -59,6 +63,13 @@ def run_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, os.path.join(out, "decoded"), DECODED_SCHEMA)
 
 
+def run_undecodable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decoding stream's quarantine: messages whose value is not valid UTF-8."""
+    out = job_dir(spark, "decode_messages", data_dir)
+    run_to_end(start_decode_messages(read_table_stream(spark, data_dir, "stream_messages"), out))
+    return read_output(spark, os.path.join(out, "quarantine"), QUARANTINE_SCHEMA)
+
+
 # ------------------------------------------------------------------ sentiment
 
 def start_sentiment_stream(messages: DataFrame, out: str, trigger: dict | None = None
@@ -148,6 +159,13 @@ def run_news_stream_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, os.path.join(out, "sentences"), SENTENCE_SCHEMA)
 
 
+def run_news_stream_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role frames of every news-stream sentence, in the frame-parser schema."""
+    out = job_dir(spark, "news_stream_sentences", data_dir)
+    run_to_end(start_news_sentences(read_table_stream(spark, data_dir, "stream_messages"), out))
+    return read_output(spark, os.path.join(out, "frames"), FRAME_SCHEMA)
+
+
 # ------------------------------------------------------------------ new links
 
 def start_new_urls(feed_items: DataFrame, story_files: DataFrame, out: str,

@@ -121,3 +121,18 @@ def test_new_urls_stream_admits_each_link_once(spark, mid_dir, scratch):
     assert len(links) == len(set(links))
     batch = N.run_new_feed_urls(spark, mid_dir)
     assert set(links) == {r.canonical_url for r in batch.collect()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_undecodable_messages_match_sql(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(J.run_undecodable_messages(spark, folder), duck(folder),
+                     M.UNDECODABLE_MESSAGES_SQL)
+
+
+def test_news_stream_frames_cover_sentences(spark, mid_dir):
+    frames = J.run_news_stream_frames(spark, mid_dir)
+    sentences = J.run_news_stream_sentences(spark, mid_dir)
+    assert frames.count() == sentences.count()
+    assert frames.select("kafka_partition", "kafka_offset", "sent_no", "sentence") \
+        .exceptAll(sentences).count() == 0

@@ -114,3 +114,10 @@ def test_merged_store_never_rewrites(spark, mid_dir, scratch):
     N.write_merged_store(merged, table)
     back = spark.read.parquet(table)
     assert back.count() == merged.count() == back.select("canonical_url").distinct().count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_unsupported_items_match_sql(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(N.run_unsupported_feed_items(spark, folder), duck(folder),
+                     N.UNSUPPORTED_FEED_ITEMS_SQL)

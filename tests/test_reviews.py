@@ -113,3 +113,22 @@ def test_approx_median_rank_law(spark, mid_dir):
         target = -(-n // 2)
         ranks = [i + 1 for i, v in enumerate(vals) if v == med[bid]]
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantines_match_sql(spark, scale):
+    from tests.conftest import data_dir
+    folder = data_dir(scale)
+    assert_same_rows(R.run_review_quarantine(spark, folder), duck(folder), R.REVIEW_QUARANTINE_SQL)
+    assert_same_rows(R.run_listing_quarantine(spark, folder), duck(folder), R.LISTING_QUARANTINE_SQL)
+
+
+def test_clean_and_quarantine_partition_the_reviews(spark, mid_dir, scratch):
+    from tessera.sources.sinks import write_split
+    checked = R.run_validate_reviews(spark, mid_dir)
+    write_split(checked, "problem", scratch + "/clean", scratch + "/quarantine")
+    clean = spark.read.parquet(scratch + "/clean")
+    quarantine = spark.read.parquet(scratch + "/quarantine")
+    assert clean.count() + quarantine.count() == R._reviews(spark, mid_dir).count()
+    assert "problem" not in clean.columns
+    assert quarantine.where("problem IS NULL").count() == 0

@@ -97,3 +97,10 @@ def test_tag_roles_job_runs_on_stories(spark, mid_dir):
     out = S.run_tag_roles(spark, mid_dir)
     assert out.count() == S.run_story_sentences(spark, mid_dir).count()
     assert out.where(F.size("frames") > 0).count() > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_story_quarantine_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(S.run_story_file_quarantine(spark, folder), duck(folder),
+                     S.STORY_FILE_QUARANTINE_SQL)
