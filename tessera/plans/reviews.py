@@ -8,7 +8,7 @@ reviews) becomes one row and joins never see the skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import double_text, is_list_literal, list_literal_items, trim_id
@@ -172,10 +172,17 @@ def orphan_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
                    .select("review_id", "user_id", "business_id", "stars"))
 
 
-def approx_reviewers_per_business(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per business (fixed memory per group)."""
+def approx_reviewers_per_business(reviews: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct reviewers per business from a DataSketches HLL sketch.
+
+    The sketch starts in a compact list mode and becomes a dense array of 2^lg_k
+    registers only for large groups, so the long tail of businesses with a few
+    reviews stays small in the partial aggregates; ``approx_count_distinct`` keeps a
+    dense buffer for every group.  lg_k = 14 gives a relative standard error of
+    about 0.8%."""
+    sketch = F.hll_sketch_agg("user_id", lg_k)
     return (reviews.groupBy(trim_id("business_id").alias("business_id"))
-                   .agg(F.approx_count_distinct("user_id", rsd).alias("approx_reviewers")))
+                   .agg(F.hll_sketch_estimate(sketch).alias("approx_reviewers")))
 
 
 def approx_median_stars(reviews: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -212,8 +219,11 @@ def validate_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
 def validate_businesses(businesses: DataFrame) -> DataFrame:
     """Every listing with its parsed category list and first problem (null when clean)."""
     trimmed = businesses.withColumn("business_id", trim_id("business_id"))
-    joined = trimmed.withColumn(
-        "_rows", F.count(F.lit(1)).over(Window.partitionBy("business_id")))
+    # Listings per id as a partial-aggregated count joined back (a window would put
+    # every listing of a hot id into one task; a skewed join partition is split).
+    counts = trimmed.groupBy(F.col("business_id").alias("_bid")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    joined = trimmed.join(counts, trimmed["business_id"].eqNullSafe(counts["_bid"]), "inner")
     well_formed = is_list_literal("categories")
     category_list = F.when(well_formed, list_literal_items("categories"))
     problem = (F.when(F.col("categories").isNull(), "null_categories")

@@ -89,8 +89,10 @@ def test_validate_reviews_marks_all_but_one_repeat(spark):
                         ("r4", "unknown_business")]
 
 
-def test_approx_reviewers_within_five_percent(spark, mid_dir):
-    reviews = R._reviews(spark, mid_dir)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_approx_reviewers_within_five_percent(spark, scale):
+    from tests.conftest import data_dir
+    reviews = R._reviews(spark, data_dir(scale))
     exact = (reviews.groupBy(R.trim_id("business_id").alias("business_id"))
                     .agg(F.countDistinct("user_id").alias("exact")))
     joined = R.approx_reviewers_per_business(reviews).join(exact, "business_id", "full_outer")
@@ -99,8 +101,10 @@ def test_approx_reviewers_within_five_percent(spark, mid_dir):
     assert bad.count() == 0
 
 
-def test_approx_median_rank_law(spark, mid_dir):
-    reviews = R._reviews(spark, mid_dir)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_approx_median_rank_law(spark, scale):
+    from tests.conftest import data_dir
+    reviews = R._reviews(spark, data_dir(scale))
     med = {r.business_id: r.median_stars for r in R.approx_median_stars(reviews).collect()}
     values = {}
     for row in reviews.where(F.col("stars").isNotNull()).select(
