@@ -22,10 +22,15 @@ TOLERANCE = 1e-6
 TRAIN_SHARE = 80  # percent of doc_ref hash buckets that train
 
 
-def split_rows(texts: DataFrame) -> DataFrame:
-    """Distinct rows with their tokens and a 'train' or 'test' split from a doc_ref hash."""
+def split_rows(texts: DataFrame, unit: str = "word") -> DataFrame:
+    """Distinct rows with their terms and a 'train' or 'test' split from a doc_ref hash.
+
+    Terms are white-space tokens (``unit='word'``) or single characters
+    (``unit='char'``)."""
     split = F.when(md5_bucket("doc_ref", 100) < TRAIN_SHARE, "train").otherwise("test")
-    return texts.distinct().select("doc_ref", "text", "label", tokenize("text").alias("tokens"),
+    terms = tokenize("text") if unit == "word" else F.regexp_extract_all(
+        F.col("text"), F.lit("(?s)(.)"), 1)
+    return texts.distinct().select("doc_ref", "text", "label", terms.alias("tokens"),
                                    split.alias("split"))
 
 
@@ -45,16 +50,16 @@ def fit_text_model(rows: DataFrame) -> PipelineModel:
     return text_pipeline().fit(rows.where(F.col("split") == "train"))
 
 
-def scored_rows(texts: DataFrame) -> DataFrame:
-    rows = split_rows(texts).persist()
+def scored_rows(texts: DataFrame, unit: str = "word") -> DataFrame:
+    rows = split_rows(texts, unit).persist()
     model = fit_text_model(rows)
     return model.transform(rows).select("doc_ref", "label", "prediction", "split")
 
 
-def text_classification(texts: DataFrame) -> DataFrame:
+def text_classification(texts: DataFrame, unit: str = "word") -> DataFrame:
     """Rows, accuracy and error of the train and test splits."""
     hit = (F.col("prediction") == F.col("label")).cast("double")
-    return (scored_rows(texts).groupBy("split")
+    return (scored_rows(texts, unit).groupBy("split")
                               .agg(F.count(F.lit(1)).alias("n_rows"), F.avg(hit).alias("accuracy"))
                               .withColumn("error", 1.0 - F.col("accuracy")))
 

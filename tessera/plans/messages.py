@@ -53,9 +53,17 @@ def score_sentiment(decoded: DataFrame) -> DataFrame:
     return with_sentiment_score(tweets(decoded)).select("kafka_partition", "kafka_offset", "score")
 
 
-def sentiment_records(decoded: DataFrame, tracked=TRACKED_TAGS) -> DataFrame:
-    """One record per tracked message: ASCII text, score, label, one set flag, time."""
+def sentiment_records(decoded: DataFrame, tracked=TRACKED_TAGS,
+                      time_col: str | None = "kafka_ts") -> DataFrame:
+    """One record per tracked message: ASCII text, score, label, one set flag, time.
+
+    The time is the message's own ``time_col``; with ``None`` it is the processing
+    time of the batch."""
     rows = with_sentiment_score(tracked_messages(decoded, tracked))
+    if time_col is None:
+        rows = rows.withColumn("kafka_ts", F.current_timestamp())
+    elif time_col != "kafka_ts":
+        rows = rows.withColumn("kafka_ts", F.col(time_col))
     return rows.select(
         "kafka_partition", "kafka_offset", strip_non_ascii("text").alias("text"), "score",
         sentiment_label("score").alias("sentiment"),

@@ -136,3 +136,26 @@ def test_news_stream_frames_cover_sentences(spark, mid_dir):
     assert frames.count() == sentences.count()
     assert frames.select("kafka_partition", "kafka_offset", "sent_no", "sentence") \
         .exceptAll(sentences).count() == 0
+
+
+def test_totals_stream_resumes_without_recounting(spark, mid_dir, scratch):
+    folder, paths = _split_table(spark, mid_dir, "stream_messages", scratch, 3, "kafka_offset")
+    _arrive(paths[0], folder, "a")
+    partial = J.run_sentiment_totals_stream(spark, scratch).collect()[0]
+    _arrive(paths[1], folder, "b")
+    _arrive(paths[2], folder, "c")
+    final = J.run_sentiment_totals_stream(spark, scratch)
+    again = J.run_sentiment_totals_stream(spark, scratch)
+    assert sum(partial) < sum(final.collect()[0])
+    assert_same_rows(final, duck(mid_dir), M.SENTIMENT_TOTALS_SQL)
+    assert tuple(again.collect()[0]) == tuple(final.collect()[0])
+
+
+def test_document_lines_per_batch(spark, mid_dir):
+    J.run_sentiment_documents(spark, mid_dir)
+    out = J.job_dir(spark, "sentiment_stream", mid_dir)
+    lines = spark.read.text(os.path.join(out, "document_lines"))
+    assert "batch_id" in lines.columns
+    docs = [json.loads(r.value) for r in lines.collect()]
+    assert len(docs) == J.run_sentiment_stream(spark, mid_dir).count()
+    assert all(sum(d.get(k, 0) for k in ("positive", "neutral", "negative")) == 1 for d in docs)

@@ -132,3 +132,11 @@ def test_text_classifier_laws(spark, scale):
     assert preds.count() == res["test"].n_rows
     share = preds.where("prediction = label").count() / preds.count()
     assert share == pytest.approx(res["test"].accuracy)
+
+
+def test_character_features_also_classify(spark, mid_dir):
+    texts = read_table(spark, mid_dir, "training_texts")
+    res = {r.split: r for r in TX.text_classification(texts, unit="char").collect()}
+    test_rows = TX.split_rows(texts).where("split = 'test'")
+    majority = test_rows.groupBy("label").count().agg(F.max("count")).collect()[0][0] / test_rows.count()
+    assert res["test"].accuracy > majority

@@ -136,3 +136,26 @@ def test_clean_and_quarantine_partition_the_reviews(spark, mid_dir, scratch):
     assert clean.count() + quarantine.count() == R._reviews(spark, mid_dir).count()
     assert "problem" not in clean.columns
     assert quarantine.where("problem IS NULL").count() == 0
+
+
+def test_top_rated_written_as_tab_separated_lines(spark, mid_dir, scratch):
+    from tessera.sources.sinks import write_delimited
+    best = R.run_top_rated(spark, mid_dir)
+    write_delimited(best, scratch + "/top")
+    lines = sorted(r.value for r in spark.read.text(scratch + "/top").collect())
+    assert lines == sorted(f"{r.business_id}\t{r.avg_stars}" for r in best.collect())
+
+
+def test_report_lines_written_as_one_ordered_file(spark, mid_dir, scratch):
+    import os
+    from tessera.sources.sinks import write_lines_in_order
+    lines = R.run_top_rated_report_lines(spark, mid_dir)
+    write_lines_in_order(lines, "line", [F.col("rank")], scratch + "/report")
+    parts = [f for f in os.listdir(scratch + "/report") if f.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(scratch, "report", parts[0]), encoding="utf-8") as f:
+        written = f.read()
+    want = [r.line for r in lines.orderBy("rank").collect()]
+    # an address may hold a newline, so compare the file text, not its physical lines
+    assert written == "\n".join(want) + "\n" and len(want) == 10
+    assert all(w.startswith("(") and w.endswith("))") and " -- " in w for w in want)
