@@ -169,13 +169,24 @@ def run_news_stream_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ new links
 
 def start_new_urls(feed_items: DataFrame, story_files: DataFrame, out: str,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, dedupe_window: str | None = None
+                   ) -> StreamingQuery:
     """Admit each new canonical link once: stream-static anti join against the store,
     then de-duplication whose state (admitted links) lives in the checkpoint.  The
-    file sink commits each batch exactly once."""
+    file sink commits each batch exactly once.
+
+    By default every admitted link stays in the state, which is exact and grows with
+    the distinct links.  With ``dedupe_window`` (e.g. '7 days') the state keeps links
+    only within a watermark on fetch time; older repeats must then be caught by the
+    store anti join, so admitted links have to be appended to the store."""
     fresh = candidate_items(feed_item_scan(feed_items)).join(
         stored_links(story_files), "canonical_url", "left_anti")
-    admitted = fresh.dropDuplicates(["canonical_url"]).select("canonical_url", "site", "url")
+    if dedupe_window:
+        fresh = fresh.withWatermark("fetched_at", dedupe_window)
+        unique = fresh.dropDuplicatesWithinWatermark(["canonical_url"])
+    else:
+        unique = fresh.dropDuplicates(["canonical_url"])
+    admitted = unique.select("canonical_url", "site", "url")
     return start(admitted, os.path.join(out, "_checkpoint"), None, trigger=trigger,
                  sink=os.path.join(out, "admitted"))
 

@@ -159,3 +159,16 @@ def test_document_lines_per_batch(spark, mid_dir):
     docs = [json.loads(r.value) for r in lines.collect()]
     assert len(docs) == J.run_sentiment_stream(spark, mid_dir).count()
     assert all(sum(d.get(k, 0) for k in ("positive", "neutral", "negative")) == 1 for d in docs)
+
+
+def test_new_urls_with_bounded_state(spark, mid_dir, scratch):
+    folder, paths = _split_table(spark, mid_dir, "feed_items", scratch, 2, "url")
+    for tag, p in zip("ab", paths):
+        _arrive(p, folder, tag)
+    out = os.path.join(scratch, "out")
+    J.run_to_end(J.start_new_urls(J.read_table_stream(spark, scratch, "feed_items"),
+                                  read_table(spark, mid_dir, "story_files"), out,
+                                  dedupe_window="3650 days"))
+    links = [r.canonical_url for r in spark.read.parquet(os.path.join(out, "admitted")).collect()]
+    assert len(links) == len(set(links))
+    assert set(links) == {r.canonical_url for r in N.run_new_feed_urls(spark, mid_dir).collect()}

@@ -140,3 +140,41 @@ def test_character_features_also_classify(spark, mid_dir):
     test_rows = TX.split_rows(texts).where("split = 'test'")
     majority = test_rows.groupBy("label").count().agg(F.max("count")).collect()[0][0] / test_rows.count()
     assert res["test"].accuracy > majority
+
+
+def test_top_items_equal_brute_force_over_factors(latest, als_model):
+    import numpy as np
+    users = {r.id: np.array(r.features) for r in als_model.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in als_model.itemFactors.collect()}
+    item_ids = sorted(items)
+    matrix = np.stack([items[i] for i in item_ids])
+    recs = {}
+    for r in RC.recommend_top_items(als_model).collect():
+        recs.setdefault(r.user_id, []).append((r.rank, r.item_id, r.prediction))
+    for user, factors in users.items():
+        scores = matrix.astype(np.float32) @ factors.astype(np.float32)
+        order = sorted(range(len(item_ids)), key=lambda j: (-scores[j], item_ids[j]))[:10]
+        got = sorted(recs[user])
+        want_scores = [float(scores[j]) for j in order]
+        assert [p for _, _, p in got] == pytest.approx(want_scores, rel=1e-4, abs=1e-4)
+        assert {i for _, i, _ in got} <= set(item_ids)
+
+
+def test_cluster_examples_equal_brute_force(spark, mid_dir):
+    vectors = read_table(spark, mid_dir, "item_vectors")
+    movies = {r.item_id: (r.title, r.genres) for r in read_table(spark, mid_dir, "movies").collect()}
+    assigned = C.kmeans_assignments(vectors).collect()
+    by_cluster = {}
+    for r in assigned:
+        by_cluster.setdefault(r.cluster, []).append(r.item_id)
+    want = sorted((c, i + 1, item, *movies.get(item, (None, None)))
+                  for c, ids in by_cluster.items() for i, item in enumerate(sorted(ids)[:5]))
+    got = sorted(tuple(r) for r in C.cluster_examples(vectors, read_table(spark, mid_dir, "movies")).collect())
+    assert got == want
+
+
+def test_first_n_of_a_small_group(spark):
+    df = spark.createDataFrame([(1, 3), (1, 1), (1, 2), (2, 9)], "cluster int, item_id int")
+    rows = C.first_n_per_group(df, "cluster", [df.item_id], 5).collect()
+    assert sorted((r.cluster, r.rank, r.item_id) for r in rows) == [(1, 1, 1), (1, 2, 2), (1, 3, 3),
+                                                                    (2, 1, 9)]

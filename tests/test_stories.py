@@ -104,3 +104,31 @@ def test_story_quarantine_matches_sql(spark, scale):
     folder = data_dir(scale)
     assert_same_rows(S.run_story_file_quarantine(spark, folder), duck(folder),
                      S.STORY_FILE_QUARANTINE_SQL)
+
+
+def _tag_in_python(sentence, rules=S.ROLE_RULES):
+    import re
+    words = re.findall(r"[A-Za-z]+", sentence)
+    frames = []
+    for pos, word in enumerate(words):
+        rule = rules.get(word.lower())
+        if rule is None:
+            continue
+        frame, elements = rule
+        elems = []
+        for role, offset, length in elements:
+            start = max(pos + offset, 0)
+            end = min(pos + offset + length, len(words))
+            spans = [(start, end, " ".join(words[start:end]))] if end > start else []
+            elems.append((role, spans))
+        frames.append((frame, elems))
+    return frames
+
+
+def test_tagger_equals_python_rule(spark, mid_dir):
+    tagged = S.run_tag_roles(spark, mid_dir).collect()
+    assert tagged
+    for row in tagged:
+        got = [(f.target.name, [(e.name, [(s.start, s.end, s.text) for s in e.spans])
+                                for e in f.annotationSets[0].frameElements]) for f in row.frames]
+        assert got == _tag_in_python(row.sentence)
