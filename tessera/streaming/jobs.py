@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans import messages as M
-from tessera.plans.news import candidate_items, feed_item_scan, stored_links
+from tessera.functions.messages import decode_lenient
+from tessera.functions.text import strip_non_ascii
+from tessera.plans.news import (append_to_store, candidate_items, feed_item_scan, news_ingest,
+                                publish_texts, stored_links)
 from tessera.plans.stories import tag_roles
 from tessera.session import code_fingerprint, shared_dir, stable_key
 from tessera.sources.tables import FRAMES_TYPE, read_table, read_table_stream
@@ -166,6 +169,46 @@ def run_news_stream_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, os.path.join(out, "frames"), FRAME_SCHEMA)
 
 
+# ------------------------------------------------------------------ news ingest
+
+def ingest_batch(store_path: str, publish_to: dict | None = None):
+    """A ``foreachBatch`` function running the news ingest on each batch of feed items.
+
+    Each batch is screened against the store as it is now, its accepted texts are
+    published, and the articles are appended to the store.  A replayed batch finds its
+    own articles already stored and accepts nothing, so the store never holds a link
+    twice; publishing is at-least-once, as message delivery is."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        store = spark.read.parquet(store_path)
+        accepted = news_ingest(feed_item_scan(batch), store).persist()
+        try:
+            if publish_to is not None:
+                publish_texts(accepted, **publish_to)
+            append_to_store(accepted, store_path)
+        finally:
+            accepted.unpersist()
+
+    return run
+
+
+def start_news_ingest(feed_items: DataFrame, store_path: str, out: str,
+                      publish_to: dict | None = None, trigger: dict | None = None
+                      ) -> StreamingQuery:
+    """Ingest feed items as they arrive; ``store_path`` is a story-file table that
+    already exists (it may be empty)."""
+    return start(feed_items, os.path.join(out, "_checkpoint"),
+                 ingest_batch(store_path, publish_to), trigger=trigger)
+
+
+def start_printing(messages: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+    """Print each arriving message's ASCII text to the console, batch by batch."""
+    texts = messages.select(strip_non_ascii(decode_lenient("value")).alias("text"))
+    return (texts.writeStream.format("console").option("truncate", "false")
+            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+
+
 # ------------------------------------------------------------------ new links
 
 def start_new_urls(feed_items: DataFrame, story_files: DataFrame, out: str,

@@ -172,3 +172,26 @@ def test_new_urls_with_bounded_state(spark, mid_dir, scratch):
     links = [r.canonical_url for r in spark.read.parquet(os.path.join(out, "admitted")).collect()]
     assert len(links) == len(set(links))
     assert set(links) == {r.canonical_url for r in N.run_new_feed_urls(spark, mid_dir).collect()}
+
+
+def test_streaming_ingest_stores_each_link_once(spark, mid_dir, scratch):
+    folder, paths = _split_table(spark, mid_dir, "feed_items", scratch, 3, "url")
+    store = os.path.join(scratch, "store")
+    read_table(spark, mid_dir, "story_files").write.parquet(store)
+    out = os.path.join(scratch, "out")
+    published = os.path.join(scratch, "published")
+    publish_to = {"fmt": "parquet", "path": published}
+    for tag, p in zip("abc", paths):
+        _arrive(p, folder, tag)
+        J.run_to_end(J.start_news_ingest(J.read_table_stream(spark, scratch, "feed_items",
+                                                             max_files_per_trigger=1),
+                                         store, out, publish_to))
+    stored = spark.read.parquet(store)
+    from tessera.plans import news as N2
+    links = [r.canonical_url for r in N2.stored_links(stored).collect()]
+    assert len(links) == len(set(links))
+    batch = N2.run_news_ingest(spark, mid_dir)
+    new_links = {r.canonical_url for r in batch.collect()}
+    assert new_links <= set(links)
+    texts = spark.read.parquet(published).count()
+    assert texts >= len(new_links) > 0
