@@ -51,7 +51,8 @@ def fit_text_model(rows: DataFrame) -> PipelineModel:
 
 
 def scored_rows(texts: DataFrame, unit: str = "word") -> DataFrame:
-    rows = split_rows(texts, unit).persist()
+    # OneVsRest caches its training input itself; nothing stays cached afterwards.
+    rows = split_rows(texts, unit)
     model = fit_text_model(rows)
     return model.transform(rows).select("doc_ref", "label", "prediction", "split")
 
