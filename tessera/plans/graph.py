@@ -42,9 +42,9 @@ def top_weighted_vertices(edges: DataFrame, k: int = TOP_K) -> DataFrame:
     return rank_rows(best, order).select("rank", "dst", "total_weight")
 
 
-def write_in_degree(edges: DataFrame, path: str) -> None:
+def write_in_degree(edges: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the sorted incoming totals as tab-separated lines."""
-    write_sorted(weighted_degree(edges, "dst"), [F.col("dst")], path)
+    write_sorted(weighted_degree(edges, "dst"), [F.col("dst")], path, mode=mode)
 
 
 def run_weighted_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:

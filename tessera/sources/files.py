@@ -168,8 +168,9 @@ def scan_feed_xml(feeds: DataFrame, xml_col: str = "xml", limit: int = 100) -> D
 
 
 def write_document_lines(df: DataFrame, path: str, keys=("doc_id", "sent_no"),
-                         fmt: str = "parquet") -> None:
+                         fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Save per-document lines (sentences or extractions) as one table keyed by
-    ``keys``; overwrite makes a re-run replace rather than duplicate."""
+    ``keys``, clustered by document.  With ``mode='overwrite'`` a re-run replaces
+    the earlier output instead of adding to it."""
     df.repartition(*[F.col(keys[0])]).sortWithinPartitions(*keys) \
-      .write.mode("overwrite").format(fmt).save(path)
+      .write.mode(mode).format(fmt).save(path)

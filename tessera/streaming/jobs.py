@@ -24,8 +24,10 @@ from tessera.plans.news import (append_to_store, candidate_items, feed_item_scan
 from tessera.plans.stories import tag_roles
 from tessera.session import code_fingerprint, shared_dir, stable_key
 from tessera.sources.tables import FRAMES_TYPE, read_table, read_table_stream
-from tessera.streaming.runner import (read_output, run_to_end, start, write_batch_outputs,
-                                      write_current)
+from pyspark.errors import AnalysisException
+
+from tessera.streaming.runner import (read_latest, read_output, run_to_end, start,
+                                      write_batch_outputs)
 
 DECODED_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
                   "text string")
@@ -112,7 +114,7 @@ def start_sentiment_totals(messages: DataFrame, out: str, trigger: dict | None =
     totals = records.agg(*[F.sum(c).cast("bigint").alias(c)
                            for c in ("positive", "neutral", "negative")])
     return start(totals, os.path.join(out, "_checkpoint"),
-                 write_current(os.path.join(out, "current")), output_mode="complete",
+                 write_batch_outputs(out, {"current": lambda b: b}), output_mode="complete",
                  trigger=trigger or DASHBOARD_REFRESH)
 
 
@@ -120,7 +122,7 @@ def run_sentiment_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame
     out = job_dir(spark, "sentiment_totals_stream", data_dir)
     run_to_end(start_sentiment_totals(read_table_stream(spark, data_dir, "stream_messages"), out,
                                       trigger={"availableNow": True}))
-    current = read_output(spark, os.path.join(out, "current"), TOTALS_SCHEMA)
+    current = read_latest(spark, os.path.join(out, "current"), TOTALS_SCHEMA)
     # The table holds the one latest row; before any message it is empty or null.
     return current.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c)
                          for c in ("positive", "neutral", "negative")])
@@ -131,17 +133,17 @@ def run_sentiment_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def start_hashtag_counts(messages: DataFrame, out: str, trigger: dict | None = None
                          ) -> StreamingQuery:
     """Running message count per hashtag; counts live in the checkpointed state, so a
-    restart does not recount."""
+    restart does not recount.  Each trigger stores the complete table as a new batch."""
     counts = M.hashtag_counts(M.decode_messages(messages))
     return start(counts, os.path.join(out, "_checkpoint"),
-                 write_current(os.path.join(out, "current")), output_mode="complete",
+                 write_batch_outputs(out, {"current": lambda b: b}), output_mode="complete",
                  trigger=trigger)
 
 
 def run_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "hashtag_counts", data_dir)
     run_to_end(start_hashtag_counts(read_table_stream(spark, data_dir, "stream_messages"), out))
-    return read_output(spark, os.path.join(out, "current"), HASHTAG_SCHEMA)
+    return read_latest(spark, os.path.join(out, "current"), HASHTAG_SCHEMA)
 
 
 # ------------------------------------------------------------------ news sentences
@@ -238,4 +240,8 @@ def run_new_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "new_urls_stream", data_dir)
     run_to_end(start_new_urls(read_table_stream(spark, data_dir, "feed_items"),
                               read_table(spark, data_dir, "story_files"), out))
-    return read_output(spark, os.path.join(out, "admitted"), LINK_SCHEMA)
+    try:
+        # The file sink's own log lists exactly the committed files.
+        return spark.read.parquet(os.path.join(out, "admitted"))
+    except AnalysisException:  # no batch committed yet
+        return spark.createDataFrame([], LINK_SCHEMA)

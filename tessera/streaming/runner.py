@@ -1,17 +1,19 @@
 """Helpers for running Structured Streaming jobs with exactly-once visible output.
 
-Output written from ``foreachBatch`` goes to one folder per batch id and replaces
-that folder, so a batch that is replayed after a failure overwrites its own output
-instead of duplicating it.  Stateful jobs keep their state in the checkpoint, so a
-restarted query continues where it stopped.
+Output written from ``foreachBatch`` never replaces or deletes anything.  Each
+micro-batch writes into a new attempt folder, ``<output>/batch_id=<n>/attempt=<id>``;
+a batch that already has a committed attempt (one with Spark's ``_SUCCESS``
+marker) is skipped when it is replayed after a failure, and readers take exactly
+one committed attempt per batch, so a crashed, partial attempt is never read.
+Stateful jobs keep their state in the checkpoint, so a restarted query continues
+where it stopped.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,18 +21,56 @@ Builder = Callable[[DataFrame], DataFrame]
 BatchOutputs = dict[str, Builder | tuple[Builder, str]]
 
 
+def _fs(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path`` (any scheme Spark can read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Sub-folders of ``path`` whose names start with ``prefix``, sorted by name."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return sorted(f"{path.rstrip('/')}/{name}" for name in names if name.startswith(prefix))
+
+
+def committed_attempt(spark: SparkSession, batch_dir: str) -> str | None:
+    """The first attempt folder of a batch that Spark committed, if any."""
+    for attempt in _children(spark, batch_dir, "attempt="):
+        fs, hpath = _fs(spark, attempt + "/_SUCCESS")
+        if fs.exists(hpath):
+            return attempt
+    return None
+
+
+def batch_number(batch_dir: str) -> int:
+    return int(batch_dir.rsplit("batch_id=", 1)[1])
+
+
 def write_batch_outputs(base: str, outputs: BatchOutputs) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each named output of a micro-batch to
-    ``base/<name>/batch_id=<id>`` with overwrite (idempotent on replay).  An output is
-    a builder (written as Parquet) or a (builder, format) pair."""
+    """A ``foreachBatch`` function writing each named output of a micro-batch to a new
+    attempt folder under ``base/<name>/batch_id=<id>``, unless that batch already has
+    a committed attempt.  An output is a builder (written as Parquet) or a
+    (builder, format) pair."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.persist() if len(outputs) > 1 else batch
+        spark = batch.sparkSession
+        todo = {}
+        for name, spec in outputs.items():
+            batch_dir = f"{base}/{name}/batch_id={batch_id}"
+            if committed_attempt(spark, batch_dir) is None:
+                todo[name] = (spec, batch_dir)
+        if not todo:
+            return
+        cached = batch.persist() if len(todo) > 1 else batch
         try:
-            for name, spec in outputs.items():
+            for name, (spec, batch_dir) in todo.items():
                 build, fmt = spec if isinstance(spec, tuple) else (spec, "parquet")
-                (build(cached).write.mode("overwrite").format(fmt)
-                    .save(os.path.join(base, name, f"batch_id={batch_id}")))
+                target = f"{batch_dir}/attempt={uuid.uuid4().hex}"
+                build(cached).write.mode("errorifexists").format(fmt).save(target)
         finally:
             if cached is not batch:
                 cached.unpersist()
@@ -38,20 +78,12 @@ def write_batch_outputs(base: str, outputs: BatchOutputs) -> Callable[[DataFrame
     return run
 
 
-def write_current(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function replacing one table with the latest complete result."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return run
-
-
 def start(stream: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None] | None = None,
           output_mode: str = "append", trigger: dict | None = None,
           sink: str | None = None, query_name: str | None = None) -> StreamingQuery:
     """Start a query with a checkpoint; ``trigger`` defaults to processing all data
-    available now and stopping (``{'availableNow': True}``)."""
+    available now and stopping (``{'availableNow': True}``).  Without ``fn`` the rows go
+    to Spark's Parquet file sink at ``sink``, which commits each batch exactly once."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if query_name:
         writer = writer.queryName(query_name)
@@ -69,11 +101,29 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Everything a job has written under ``path`` (empty, with ``schema``, before the
-    first batch).  The batch-id partition column is dropped."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:  # nothing written yet
+def _committed(spark: SparkSession, path: str) -> list[str]:
+    found = []
+    for batch_dir in _children(spark, path, "batch_id="):
+        attempt = committed_attempt(spark, batch_dir)
+        if attempt is not None:
+            found.append(attempt)
+    return found
+
+
+def read_output(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Everything a job has written under ``path``: one committed attempt per batch
+    (empty, with ``schema``, before the first batch)."""
+    attempts = _committed(spark, path)
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).load(attempts)
+
+
+def read_latest(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """The output of the latest committed batch under ``path`` (for complete-mode
+    results, where each batch holds the whole current table)."""
+    attempts = _committed(spark, path)
+    if not attempts:
         return spark.createDataFrame([], schema)
-    return df.drop("batch_id") if "batch_id" in df.columns else df
+    latest = max(attempts, key=lambda a: batch_number(a.rsplit("/attempt=", 1)[0]))
+    return spark.read.format(fmt).load(latest)

@@ -117,8 +117,11 @@ def test_message_files_round_trip(spark, mid_dir, scratch):
     assert log.count() == read_table(spark, mid_dir, "stream_messages").count()
 
 
-def test_document_lines_rerun_replaces(spark, mid_dir, scratch):
+def test_document_lines_rerun_replaces_only_when_asked(spark, mid_dir, scratch):
+    from pyspark.errors import AnalysisException
     sentences = S.run_story_sentences(spark, mid_dir)
     FS.write_document_lines(sentences, scratch + "/sent")
-    FS.write_document_lines(sentences, scratch + "/sent")
+    with pytest.raises(AnalysisException):
+        FS.write_document_lines(sentences, scratch + "/sent")
+    FS.write_document_lines(sentences, scratch + "/sent", mode="overwrite")
     assert spark.read.parquet(scratch + "/sent").count() == sentences.count()

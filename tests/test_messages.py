@@ -195,3 +195,21 @@ def test_streaming_ingest_stores_each_link_once(spark, mid_dir, scratch):
     assert new_links <= set(links)
     texts = spark.read.parquet(published).count()
     assert texts >= len(new_links) > 0
+
+
+def test_replayed_batch_is_written_once(spark, scratch):
+    from tessera.streaming import runner
+    batch = spark.range(5).withColumnRenamed("id", "x")
+    write = runner.write_batch_outputs(scratch, {"out": lambda b: b})
+    write(batch, 0)
+    write(batch, 0)
+    write(batch.where("x < 2"), 1)
+    # a crashed attempt: files without a commit marker
+    os.makedirs(os.path.join(scratch, "out", "batch_id=2", "attempt=crashed"))
+    batch.write.parquet(os.path.join(scratch, "out", "batch_id=2", "attempt=crashed", "data"))
+    attempts = os.listdir(os.path.join(scratch, "out", "batch_id=0"))
+    assert len(attempts) == 1
+    got = runner.read_output(spark, os.path.join(scratch, "out"), "x bigint")
+    assert sorted(r.x for r in got.collect()) == [0, 0, 1, 1, 2, 3, 4]
+    latest = runner.read_latest(spark, os.path.join(scratch, "out"), "x bigint")
+    assert sorted(r.x for r in latest.collect()) == [0, 1]
