@@ -47,6 +47,17 @@ def first_n_per_group(df: DataFrame, key: str, order: Sequence[Column], n: int,
               .filter(F.col(rank_col) <= n))
 
 
+def group_collect(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  values: Sequence[str], name: str = "items") -> DataFrame:
+    """One row per key with its (order, values) structs as a list sorted by ``order``.
+
+    Only for groups bounded by construction (at most one entry per hash bucket, per
+    token of a row, per model class); unbounded groups are ranked or aggregated
+    instead, never gathered into one task."""
+    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values])
+    return df.groupBy(*keys).agg(F.sort_array(F.collect_list(packed)).alias(name))
+
+
 def replicate(df: DataFrame, count_col: str) -> DataFrame:
     """Repeat each row ``count_col`` times (and drop that column)."""
     return (df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col(count_col).cast("int"))))
