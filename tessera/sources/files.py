@@ -90,8 +90,11 @@ def _hidden_files(folder: str, glob: str) -> list[str]:
     '_' or '.'), listed through pyarrow's file systems (local, HDFS, object stores)."""
     from pyarrow import fs as pafs
 
-    filesystem, base = pafs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder)
-    infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
+    try:
+        filesystem, base = pafs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder)
+        infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
+    except (OSError, ValueError):  # a scheme pyarrow cannot open: Spark's listing only
+        return []
     return [i.path for i in infos
             if i.type == pafs.FileType.File and i.base_name[:1] in ("_", ".")
             and fnmatch.fnmatch(i.base_name, glob)]

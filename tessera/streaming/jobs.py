@@ -48,7 +48,8 @@ DASHBOARD_REFRESH = {"processingTime": "1 minute"}
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """State and output folder of a job over one input folder.  The key includes the
     library's code fingerprint, so changed code never resumes from old state."""
-    key = stable_key(os.path.abspath(data_dir), code_fingerprint())
+    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = stable_key(where, code_fingerprint())
     return shared_dir(spark, "streams", job, key)
 
 
