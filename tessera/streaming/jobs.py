@@ -80,12 +80,11 @@ def run_undecodable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_sentiment_stream(messages: DataFrame, out: str, trigger: dict | None = None
                            ) -> StreamingQuery:
-    """Per batch: sentiment records to ``out/records`` and index-ready JSON documents
-    to ``out/documents`` (one folder per batch id, replaced on replay)."""
+    """Per batch: sentiment records to ``out/records`` and one index-ready JSON document
+    per message, as JSON lines, to ``out/document_lines`` (one folder per batch)."""
     records = M.sentiment_records(M.decode_messages(messages))
     fn = write_batch_outputs(out, {
         "records": lambda b: b,
-        "documents": lambda b: M.sentiment_document(b),
         "document_lines": (lambda b: M.sentiment_document(b).select("doc"), "text"),
     })
     return start(records, os.path.join(out, "_checkpoint"), fn, trigger=trigger)
@@ -103,8 +102,11 @@ def run_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_sentiment_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_output(spark, os.path.join(_sentiment_out(spark, data_dir), "documents"),
-                       "kafka_partition int, kafka_offset bigint, doc string")
+    """The documents of the stored records, keyed by message; the JSON lines written
+    per batch hold the same documents."""
+    records = read_output(spark, os.path.join(_sentiment_out(spark, data_dir), "records"),
+                          RECORD_SCHEMA)
+    return M.sentiment_document(records)
 
 
 def start_sentiment_totals(messages: DataFrame, out: str, trigger: dict | None = None

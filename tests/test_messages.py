@@ -158,6 +158,8 @@ def test_document_lines_per_batch(spark, mid_dir):
     assert "batch_id" in lines.columns
     docs = [json.loads(r.value) for r in lines.collect()]
     assert len(docs) == J.run_sentiment_stream(spark, mid_dir).count()
+    returned = sorted(r.doc for r in J.run_sentiment_documents(spark, mid_dir).collect())
+    assert sorted(r.value for r in lines.collect()) == returned
     assert all(sum(d.get(k, 0) for k in ("positive", "neutral", "negative")) == 1 for d in docs)
 
 
