@@ -59,9 +59,11 @@ def cluster_examples(item_vectors: DataFrame, movies: DataFrame, n: int = EXAMPL
 
 
 def run_kmeans_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster and centre of every complete item vector (k = 10)."""
     return kmeans_assignments(read_table(spark, data_dir, "item_vectors"))
 
 
 def run_cluster_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five example movies with details per cluster."""
     return cluster_examples(read_table(spark, data_dir, "item_vectors"),
                             read_table(spark, data_dir, "movies"))

@@ -114,18 +114,22 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_tree_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy and error of the depth-5 tree on glass samples."""
     return tree_classification(_samples(spark, data_dir))
 
 
 def run_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree's predicted class of every held-out glass sample."""
     return tree_predictions(_samples(spark, data_dir))
 
 
 def run_bayes_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of naive Bayes on glass samples."""
     return bayes_classification(_samples(spark, data_dir))
 
 
 def run_bayes_model_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted naive Bayes log prior and log likelihoods per class."""
     return bayes_model_parameters(_samples(spark, data_dir))
 
 

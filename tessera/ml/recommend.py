@@ -67,14 +67,17 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_recommender_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training error of a rank-10 ALS model on the current ratings."""
     latest = _latest(spark, data_dir)
     return recommender_error(latest, fit_ratings_model(latest))
 
 
 def run_als_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ALS prediction for every rated (user, movie) pair."""
     latest = _latest(spark, data_dir)
     return rating_predictions(latest, fit_ratings_model(latest))
 
 
 def run_recommend_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-predicted movies per user."""
     return recommend_top_items(fit_ratings_model(_latest(spark, data_dir)))

@@ -72,8 +72,10 @@ def text_predictions(texts: DataFrame) -> DataFrame:
 
 
 def run_text_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test accuracy of TF-IDF one-vs-rest classification."""
     return text_classification(read_table(spark, data_dir, "training_texts"))
 
 
 def run_text_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted label of every held-out news text."""
     return text_predictions(read_table(spark, data_dir, "training_texts"))

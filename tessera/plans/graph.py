@@ -48,14 +48,17 @@ def write_in_degree(edges: DataFrame, path: str, mode: str = "errorifexists") ->
 
 
 def run_weighted_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total incoming edge weight per vertex, sorted by vertex."""
     return weighted_in_degree(read_table(spark, data_dir, "graph_edges"))
 
 
 def run_weighted_out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total outgoing edge weight per vertex, sorted by vertex."""
     return weighted_out_degree(read_table(spark, data_dir, "graph_edges"))
 
 
 def run_top_weighted_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vertices with the most incoming weight, ranked."""
     return top_weighted_vertices(read_table(spark, data_dir, "graph_edges"))
 
 

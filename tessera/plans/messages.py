@@ -108,14 +108,17 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_tracked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short messages carrying a tracked hashtag."""
     return tracked_messages(_decoded(spark, data_dir)).drop("kafka_ts")
 
 
 def run_score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon sentiment score of every short message."""
     return score_sentiment(_decoded(spark, data_dir))
 
 
 def run_sentiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of the three sentiment flags over tracked messages."""
     return sentiment_totals(sentiment_records(_decoded(spark, data_dir)))
 
 

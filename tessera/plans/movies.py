@@ -55,15 +55,18 @@ def genre_rating_averages(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def run_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rating of every (user, movie) pair."""
     return latest_ratings(read_table(spark, data_dir, "movie_ratings"))
 
 
 def run_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and mean of current ratings per movie, with its details."""
     return movie_rating_stats(read_table(spark, data_dir, "movie_ratings"),
                               read_table(spark, data_dir, "movies"))
 
 
 def run_genre_rating_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and mean of current ratings per genre."""
     return genre_rating_averages(read_table(spark, data_dir, "movie_ratings"),
                                  read_table(spark, data_dir, "movies"))
 

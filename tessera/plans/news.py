@@ -182,19 +182,23 @@ def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_feed_item_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed items up to position 100 with parsed dates."""
     return _scanned(spark, data_dir).select("site", "pos", "title", "url", "published_ts",
                                             "fetched_at")
 
 
 def run_feed_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items, links, undated items and failed fetches per site."""
     return feed_site_summary(_scanned(spark, data_dir))
 
 
 def run_canonical_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical form of every (site, link)."""
     return canonical_urls(read_table(spark, data_dir, "feed_items"))
 
 
 def run_route_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extraction profile of every supported-language item."""
     return supported_items(_scanned(spark, data_dir))
 
 
@@ -204,22 +208,27 @@ def run_unsupported_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_new_feed_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One candidate item per canonical link not yet stored."""
     return new_feed_urls(_scanned(spark, data_dir), read_table(spark, data_dir, "story_files"))
 
 
 def run_extract_article_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main article text of every fetched page."""
     return extract_article_text(read_table(spark, data_dir, "feed_items"))
 
 
 def run_clean_article_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article text with per-site boilerplate removed."""
     return clean_article_text(read_table(spark, data_dir, "feed_items"))
 
 
 def run_news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, cleaned, screened articles ready to publish and store."""
     return news_ingest(_scanned(spark, data_dir), read_table(spark, data_dir, "story_files"))
 
 
 def run_article_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article store after adding the newly ingested links."""
     return article_store_merge(_scanned(spark, data_dir),
                                read_table(spark, data_dir, "story_files"))
 

@@ -237,66 +237,82 @@ def validate_businesses(businesses: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- runners (spark, data_dir)
 
 def run_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten businesses with the highest mean stars, ties by id."""
     return top_rated(_reviews(spark, data_dir))
 
 
 def run_top_rated_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing details of the ten top-rated ids; unlisted ids leave gaps."""
     return top_rated_details(_reviews(spark, data_dir), _businesses(spark, data_dir))
 
 
 def run_top_rated_listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated listing rows, joining listings before ranking."""
     return top_rated_listed(_reviews(spark, data_dir), _businesses(spark, data_dir))
 
 
 def run_top_rated_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated listing rows as numbered report lines."""
     return top_rated_report_lines(_reviews(spark, data_dir), _businesses(spark, data_dir))
 
 
 def run_categories_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct categories of listings whose address contains 'Palo Alto'."""
     return categories_in_place(_businesses(spark, data_dir))
 
 
 def run_ratings_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User and stars of each review of a business with 'Stanford' in its address."""
     return ratings_in_place(_reviews(spark, data_dir), _businesses(spark, data_dir))
 
 
 def run_ratings_for_mention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User and stars per review and qualifying listing mentioning 'Stanford'."""
     return ratings_for_mention(_reviews(spark, data_dir), _businesses(spark, data_dir))
 
 
 def run_business_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and star statistics per reviewed business."""
     return business_rating_summary(_reviews(spark, data_dir))
 
 
 def run_business_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (business, category) pairs over all listings."""
     return business_categories(_businesses(spark, data_dir))
 
 
 def run_category_rating_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses, reviews and mean stars per category."""
     return category_rating_averages(_reviews(spark, data_dir), _businesses(spark, data_dir))
 
 
 def run_reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, rated rows, mean stars and distinct businesses per user."""
     return reviewer_activity(_reviews(spark, data_dir))
 
 
 def run_orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews naming a business that has no listing."""
     return orphan_reviews(_reviews(spark, data_dir), _businesses(spark, data_dir))
 
 
 def run_approx_reviewers_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-estimated distinct reviewers per business."""
     return approx_reviewers_per_business(_reviews(spark, data_dir))
 
 
 def run_approx_median_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median stars per business."""
     return approx_median_stars(_reviews(spark, data_dir))
 
 
 def run_validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review row with its first problem, null when clean."""
     return validate_reviews(_reviews(spark, data_dir), _businesses(spark, data_dir))
 
 
 def run_validate_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing with its parsed categories and first problem."""
     return validate_businesses(_businesses(spark, data_dir))
 
 

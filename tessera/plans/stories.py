@@ -236,6 +236,7 @@ def _stories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_parse_story_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable stored stories with their fields."""
     return _stories(spark, data_dir)
 
 
@@ -245,27 +246,33 @@ def run_story_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_story_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered ASCII sentences of every stored story."""
     return story_sentences(_stories(spark, data_dir))
 
 
 def run_violence_screened_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored stories passing the violence keyword screen."""
     return violence_screened_stories(_stories(spark, data_dir))
 
 
 def run_extract_role_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victim and weapon spans per parsed sentence."""
     return extract_role_spans(read_table(spark, data_dir, "frame_parses"))
 
 
 def run_role_span_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions and sentences per victim or weapon phrase."""
     return role_span_counts(read_table(spark, data_dir, "frame_parses"))
 
 
 def run_victim_weapon_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per victim or weapon mention with its sentence."""
     return victim_weapon_mentions(_stories(spark, data_dir),
                                   read_table(spark, data_dir, "frame_parses"))
 
 
 def run_tag_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-based role frames of every stored sentence."""
     return tag_story_roles(_stories(spark, data_dir))
 
 

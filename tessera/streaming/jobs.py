@@ -64,6 +64,7 @@ def start_decode_messages(messages: DataFrame, out: str, trigger: dict | None =
 
 
 def run_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the message log; every decodable message with its UTF-8 text."""
     out = job_dir(spark, "decode_messages", data_dir)
     run_to_end(start_decode_messages(read_table_stream(spark, data_dir, "stream_messages"), out))
     return read_output(spark, os.path.join(out, "decoded"), DECODED_SCHEMA)
@@ -97,6 +98,7 @@ def _sentiment_out(spark: SparkSession, data_dir: str) -> str:
 
 
 def run_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the message log; a sentiment record per tracked message."""
     return read_output(spark, os.path.join(_sentiment_out(spark, data_dir), "records"),
                        RECORD_SCHEMA)
 
@@ -122,6 +124,7 @@ def start_sentiment_totals(messages: DataFrame, out: str, trigger: dict | None =
 
 
 def run_sentiment_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the message log; the running totals of the three flags."""
     out = job_dir(spark, "sentiment_totals_stream", data_dir)
     run_to_end(start_sentiment_totals(read_table_stream(spark, data_dir, "stream_messages"), out,
                                       trigger={"availableNow": True}))
@@ -144,6 +147,7 @@ def start_hashtag_counts(messages: DataFrame, out: str, trigger: dict | None = N
 
 
 def run_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the message log; messages per hashtag so far."""
     out = job_dir(spark, "hashtag_counts", data_dir)
     run_to_end(start_hashtag_counts(read_table_stream(spark, data_dir, "stream_messages"), out))
     return read_latest(spark, os.path.join(out, "current"), HASHTAG_SCHEMA)
@@ -162,6 +166,7 @@ def start_news_sentences(messages: DataFrame, out: str, trigger: dict | None = N
 
 
 def run_news_stream_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the message log; numbered ASCII sentences of each news text."""
     out = job_dir(spark, "news_stream_sentences", data_dir)
     run_to_end(start_news_sentences(read_table_stream(spark, data_dir, "stream_messages"), out))
     return read_output(spark, os.path.join(out, "sentences"), SENTENCE_SCHEMA)
@@ -240,6 +245,7 @@ def start_new_urls(feed_items: DataFrame, story_files: DataFrame, out: str,
 
 
 def run_new_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream feed items; every canonical link admitted once, across restarts."""
     out = job_dir(spark, "new_urls_stream", data_dir)
     run_to_end(start_new_urls(read_table_stream(spark, data_dir, "feed_items"),
                               read_table(spark, data_dir, "story_files"), out))
