@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tessera.functions.text import col_of
 
 # Feed dates: RFC 822 with a zone name or numeric offset, or ISO 8601 in UTC.
-RFC822 = r"^[A-Z][a-z]{2}, (\d{1,2} [A-Z][a-z]{2} \d{4} \d{2}:\d{2}:\d{2} (?:GMT|[+-]\d{4}))$"
-ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+RFC822 = r"^[A-Z][a-z]{2}, (\d{1,2} [A-Z][a-z]{2} \d{4} \d{2}:\d{2}:\d{2} (?:GMT|[+-]\d{4}))\z"
+ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 
 
 def parse_feed_date(c: Column | str) -> Column:
@@ -41,7 +41,7 @@ def percent_encode_non_ascii(c: Column | str) -> Column:
     text = col_of(c)
     chars = F.regexp_extract_all(text, F.lit(r"(?s)(.)"), 1)
     encoded = F.array_join(F.transform(
-        chars, lambda ch: F.when(ch.rlike(r"^[\x00-\x7F]$"), ch).otherwise(F.url_encode(ch))), "")
+        chars, lambda ch: F.when(ch.rlike(r"^[\x00-\x7F]\z"), ch).otherwise(F.url_encode(ch))), "")
     return F.when(text.rlike(r"[^\x00-\x7F]"), encoded).otherwise(text)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANKS_AND_TABS = " \t"
-# Characters taken as white space when trimming list items and phrases.
+# Characters taken as white space when trimming list items and phrases.  Patterns
+# end with \z, not $: in Java regexes $ also matches before a final newline.
 WHITE_SPACE = r"\s"
 
 
@@ -25,7 +26,7 @@ def trim_id(c: Column | str) -> Column:
 
 def trim_space(c: Column | str) -> Column:
     """Remove surrounding white space of any kind."""
-    return F.regexp_replace(col_of(c), rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.regexp_replace(col_of(c), rf"^{WHITE_SPACE}+|{WHITE_SPACE}+\z", "")
 
 
 def list_literal_items(c: Column | str) -> Column:
@@ -33,7 +34,7 @@ def list_literal_items(c: Column | str) -> Column:
 
     A null text gives null; ``List()`` gives an empty array.
     """
-    body = F.regexp_replace(F.regexp_replace(col_of(c), r"^List\(", ""), r"\)$", "")
+    body = F.regexp_replace(F.regexp_replace(col_of(c), r"^List\(", ""), r"\)\z", "")
     items = F.transform(F.split(body, ",", -1), lambda item: trim_space(item))
     return F.filter(items, lambda item: item != F.lit(""))
 

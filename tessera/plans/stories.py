@@ -68,7 +68,7 @@ def parse_story_files(story_files: DataFrame) -> DataFrame:
         return F.try_variant_get(v, f"$.{name}", "string")
 
     return story_files.select(
-        F.regexp_replace("file_name", r"\.txt$", "").alias("doc_id"),
+        F.regexp_replace("file_name", r"\.txt\z", "").alias("doc_id"),
         "file_name",
         field("STORY").alias("story"), field("URL").alias("url"), field("TITLE").alias("title"),
         field("SITE").alias("site"), field("LANG").alias("lang"),
