@@ -20,9 +20,11 @@ SCALE_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Shuffles start wide and adaptive execution merges them to ~256 MB partitions,
-    # so one setting serves both small and very large inputs; scan splits match.
-    "spark.sql.shuffle.partitions": "4000",
+    # Batch shuffles start wide and adaptive execution merges them to ~256 MB
+    # partitions, so one setting serves small and very large inputs.  Streaming state
+    # keeps spark.sql.shuffle.partitions (fixed at a query's first run), so that
+    # setting is left to the cluster.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
