@@ -125,3 +125,41 @@ def test_document_lines_rerun_replaces_only_when_asked(spark, mid_dir, scratch):
         FS.write_document_lines(sentences, scratch + "/sent")
     FS.write_document_lines(sentences, scratch + "/sent", mode="overwrite")
     assert spark.read.parquet(scratch + "/sent").count() == sentences.count()
+
+
+def test_matrix_round_trip_of_item_vectors(spark, mid_dir, scratch):
+    vectors = read_table(spark, mid_dir, "item_vectors")
+    lines = vectors.select(F.concat_ws(" ", F.col("item_id").cast("string"),
+                                       F.array_join(F.transform("features", lambda x: F.coalesce(
+                                           x.cast("string"), F.lit("nan"))), " ")).alias("value"))
+    lines.write.text(scratch + "/matrix")
+    back = FS.scan_matrix(spark, scratch + "/matrix")
+    want = sorted((r.item_id, tuple(None if v is None else v for v in r.features))
+                  for r in vectors.collect())
+    got = sorted((r.item_id, tuple(None if v is not None and v != v else v for v in r.features))
+                 for r in back.collect())
+    assert got == want
+
+
+def test_feed_xml_round_trip(spark, mid_dir):
+    from xml.sax.saxutils import escape
+    items = read_table(spark, mid_dir, "feed_items").select(
+        "site", "feed_url", "fetched_at", "pos", "title", "url", "published").collect()
+    fetches = {}
+    for r in items:
+        fetches.setdefault((r.site, r.feed_url, r.fetched_at), []).append(r)
+    docs, want = [], []
+    for (site, feed, fetched), rows in fetches.items():
+        rows.sort(key=lambda r: r.pos)
+        if [r.pos for r in rows] != list(range(1, len(rows) + 1)):
+            continue  # positions with gaps cannot come back from an item list
+        body = "".join(
+            f"<item><title>{escape(r.title)}</title><link>{escape(r.url)}</link>"
+            + (f"<pubDate>{escape(r.published)}</pubDate>" if r.published else "") + "</item>"
+            for r in rows)
+        docs.append((site, feed, f"<rss><channel><title>{site}</title>{body}</channel></rss>"))
+        want += [(site, r.pos, r.title, r.url, r.published) for r in rows if r.pos <= 100]
+    assert docs
+    feeds = spark.createDataFrame(docs, "site string, feed_url string, xml string")
+    got = [(r.site, r.pos, r.title, r.url, r.published) for r in FS.scan_feed_xml(feeds).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
