@@ -26,8 +26,8 @@ from tessera.session import code_fingerprint, shared_dir, stable_key
 from tessera.sources.tables import FRAMES_TYPE, read_table, read_table_stream
 from pyspark.errors import AnalysisException
 
-from tessera.streaming.runner import (read_latest, read_output, run_to_end, start,
-                                      write_batch_outputs)
+from tessera.streaming.runner import (read_current, read_latest, read_output, run_to_end,
+                                      start, write_batch_outputs, write_changes)
 
 DECODED_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
                   "text string")
@@ -139,10 +139,11 @@ def run_sentiment_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def start_hashtag_counts(messages: DataFrame, out: str, trigger: dict | None = None
                          ) -> StreamingQuery:
     """Running message count per hashtag; counts live in the checkpointed state, so a
-    restart does not recount.  Each trigger stores the complete table as a new batch."""
+    restart does not recount.  Each trigger stores only the hashtags whose counts
+    changed (update mode)."""
     counts = M.hashtag_counts(M.decode_messages(messages))
     return start(counts, os.path.join(out, "_checkpoint"),
-                 write_batch_outputs(out, {"current": lambda b: b}), output_mode="complete",
+                 write_changes(os.path.join(out, "changes")), output_mode="update",
                  trigger=trigger)
 
 
@@ -150,7 +151,7 @@ def run_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the message log; messages per hashtag so far."""
     out = job_dir(spark, "hashtag_counts", data_dir)
     run_to_end(start_hashtag_counts(read_table_stream(spark, data_dir, "stream_messages"), out))
-    return read_latest(spark, os.path.join(out, "current"), HASHTAG_SCHEMA)
+    return read_current(spark, os.path.join(out, "changes"), ["hashtag"], HASHTAG_SCHEMA)
 
 
 # ------------------------------------------------------------------ news sentences

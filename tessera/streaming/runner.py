@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 Builder = Callable[[DataFrame], DataFrame]
@@ -78,6 +79,29 @@ def write_batch_outputs(base: str, outputs: BatchOutputs) -> Callable[[DataFrame
     return run
 
 
+def write_changes(base: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for update-mode aggregations: each batch's changed
+    rows, tagged with the batch id, go to a new attempt folder under ``base``;
+    ``read_current`` keeps the latest row per key.  Stored output grows with the
+    changes, not with the size of the table times the number of triggers."""
+    tagged = write_batch_outputs(base.rsplit("/", 1)[0], {
+        base.rsplit("/", 1)[1]: lambda b: b})
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        tagged(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    return run
+
+
+def read_current(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The current table of an update-mode job: per key, the row of the latest batch."""
+    changes = read_output(spark, path, schema + ", batch_id bigint")
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    latest = F.max_by(F.struct(*values), "batch_id").alias("_row")
+    return (changes.groupBy(*keys).agg(latest)
+                   .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]))
+
+
 def start(stream: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None] | None = None,
           output_mode: str = "append", trigger: dict | None = None,
           sink: str | None = None, query_name: str | None = None) -> StreamingQuery:
