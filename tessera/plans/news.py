@@ -315,7 +315,9 @@ SELECT file_name, json_extract_string(content, '$.URL') AS url,
        json_extract_string(content, '$.STORY') AS story,
        {_canonical_sql("json_extract_string(content, '$.SITE')", "json_extract_string(content, '$.URL')")}
          AS canonical_url
-FROM story_files WHERE json_valid(content) AND json_type(content) = 'OBJECT'
+FROM (SELECT * FROM story_files
+      WHERE CASE WHEN json_valid(content) THEN coalesce(json_type(content) = 'OBJECT', false)
+                 ELSE false END)
 """
 
 _NEW_ITEMS_SQL = f"""

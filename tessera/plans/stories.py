@@ -277,25 +277,26 @@ def run_tag_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over the raw tables.
-PARSE_STORY_FILES_SQL = """
+# Whether a file is a JSON object, and whether it has a string STORY.  CASE keeps
+# DuckDB from applying json_type to text that is not valid JSON.
+_IS_OBJECT = ("CASE WHEN json_valid(content) THEN coalesce(json_type(content) = 'OBJECT', false) "
+              "ELSE false END")
+_HAS_STORY = (f"CASE WHEN {_IS_OBJECT} THEN coalesce(json_type(content, '$.STORY') = 'VARCHAR', "
+              "false) ELSE false END")
+
+PARSE_STORY_FILES_SQL = f"""
 SELECT regexp_replace(file_name, '\\.txt$', '') AS doc_id,
        json_extract_string(content, '$.STORY') AS story,
        json_extract_string(content, '$.URL') AS url,
        json_extract_string(content, '$.TITLE') AS title,
        json_extract_string(content, '$.SITE') AS site,
        json_extract_string(content, '$.LANG') AS lang
-FROM story_files
-WHERE json_valid(content) AND json_type(content) = 'OBJECT'
-  AND json_type(content, '$.STORY') = 'VARCHAR'
+FROM (SELECT * FROM story_files WHERE {_HAS_STORY})
 """
 
-STORY_FILE_QUARANTINE_SQL = """
-SELECT file_name,
-       CASE WHEN NOT json_valid(content) OR json_type(content) <> 'OBJECT' THEN 'invalid_json'
-            ELSE 'no_story' END AS reason
-FROM story_files
-WHERE NOT (json_valid(content) AND json_type(content) = 'OBJECT'
-           AND coalesce(json_type(content, '$.STORY') = 'VARCHAR', false))
+STORY_FILE_QUARANTINE_SQL = f"""
+SELECT file_name, CASE WHEN {_IS_OBJECT} THEN 'no_story' ELSE 'invalid_json' END AS reason
+FROM story_files WHERE NOT ({_HAS_STORY})
 """
 
 STORY_SENTENCES_SQL = f"""
