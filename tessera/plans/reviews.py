@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import double_text, is_list_literal, list_literal_items, trim_id
-from tessera.operators.relational import pick_per_key, rank_rows, replicate, top_k
+from tessera.operators.relational import (distinct_keys, pick_per_key, rank_rows, replicate,
+                                         top_k)
 from tessera.sources.tables import read_table
 
 TOP_K = 10
@@ -60,7 +61,7 @@ def top_rated_listed(reviews: DataFrame, businesses: DataFrame, k: int = TOP_K)
     pick up their listings: addresses and categories never shuffle."""
     listed = businesses.select(trim_id("business_id").alias("business_id"),
                                "full_address", "categories")
-    listed_ids = listed.select("business_id").distinct()
+    listed_ids = distinct_keys(listed, F.col("business_id"), "business_id")
     best_ids = top_k(business_averages(reviews).join(listed_ids, "business_id", "left_semi"),
                      [F.desc("avg_stars"), F.asc("business_id")], k)
     joined = listed.join(F.broadcast(best_ids), "business_id", "inner").distinct()
@@ -94,8 +95,8 @@ def ratings_in_place(reviews: DataFrame, businesses: DataFrame,
     A semi join against the distinct qualifying ids: a business listed twice does not
     multiply reviews, and adaptive execution splits the hot business's partition.
     """
-    ids = (businesses.where(F.col("full_address").contains(place))
-                     .select(trim_id("business_id").alias("_bid")).distinct())
+    ids = distinct_keys(businesses.where(F.col("full_address").contains(place)),
+                        trim_id("business_id"), "_bid")
     return (reviews.join(ids, trim_id("business_id") == F.col("_bid"), "left_semi")
                    .select("user_id", "stars"))
 
@@ -166,7 +167,7 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
 
 def orphan_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Reviews whose trimmed business id matches no trimmed listing id."""
-    listed = businesses.select(trim_id("business_id").alias("_bid")).distinct()
+    listed = distinct_keys(businesses, trim_id("business_id"), "_bid")
     trimmed = reviews.withColumn("business_id", trim_id("business_id"))
     return (trimmed.join(listed, F.col("business_id") == F.col("_bid"), "left_anti")
                    .select("review_id", "user_id", "business_id", "stars"))
@@ -198,8 +199,8 @@ def validate_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     Equal rows are counted with one aggregation instead of a window, joined once to
     the listed ids, and expanded back to one row per input row.
     """
-    listed = businesses.select(trim_id("business_id").alias("_bid")).distinct() \
-                       .withColumn("_listed", F.lit(True))
+    listed = distinct_keys(businesses, trim_id("business_id"), "_bid").withColumn(
+        "_listed", F.lit(True))
     groups = (reviews.groupBy("review_id", "user_id",
                               trim_id("business_id").alias("business_id"), "stars")
                      .agg(F.count(F.lit(1)).alias("_n")))
