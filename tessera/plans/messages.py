@@ -80,6 +80,11 @@ def sentiment_document(records: DataFrame) -> DataFrame:
     return records.select("kafka_partition", "kafka_offset", doc.alias("doc"))
 
 
+def write_documents(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write one index-ready JSON document per record as JSON lines."""
+    sentiment_document(records).select("doc").write.mode(mode).text(path)
+
+
 def sentiment_totals(records: DataFrame) -> DataFrame:
     """Sums of the three flags (0 when there are no records)."""
     return records.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)

@@ -117,6 +117,13 @@ def start(stream: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], Non
     return writer.format("parquet").option("path", sink).start()
 
 
+def stream_transform(stream: DataFrame, fn: Callable[[DataFrame], DataFrame], checkpoint: str,
+                     sink: str, interval: str = "1 second") -> StreamingQuery:
+    """Apply a stateless DataFrame function to a stream in micro-batches of ``interval``
+    and commit its rows to a Parquet file sink exactly once."""
+    return start(fn(stream), checkpoint, sink=sink, trigger={"processingTime": interval})
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()

@@ -215,3 +215,21 @@ def test_replayed_batch_is_written_once(spark, scratch):
     assert sorted(r.x for r in got.collect()) == [0, 0, 1, 1, 2, 3, 4]
     latest = runner.read_latest(spark, os.path.join(scratch, "out"), "x bigint")
     assert sorted(r.x for r in latest.collect()) == [0, 1]
+
+
+def test_batch_documents_written_as_json_lines(spark, mid_dir, scratch):
+    records = M.sentiment_records(M.decode_messages(read_table(spark, mid_dir, "stream_messages")))
+    M.write_documents(records, scratch + "/docs")
+    lines = [json.loads(r.value) for r in spark.read.text(scratch + "/docs").collect()]
+    assert len(lines) == records.count() > 0
+    assert all("location" not in d and d["sentiment"] in d for d in lines)
+
+
+def test_stateless_stream_transform(spark, mid_dir, scratch):
+    from tessera.streaming import runner
+    stream = J.read_table_stream(spark, mid_dir, "stream_messages")
+    query = runner.stream_transform(stream, M.decode_messages, scratch + "/ckpt", scratch + "/sink")
+    query.processAllAvailable()
+    query.stop()
+    got = spark.read.parquet(scratch + "/sink")
+    assert_same_rows(got, duck(mid_dir), M.DECODE_MESSAGES_SQL)
