@@ -11,6 +11,7 @@ from the checkpoint instead of repeating work.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -233,8 +234,14 @@ def start_new_urls(feed_items: DataFrame, story_files: DataFrame, out: str,
     the distinct links.  With ``dedupe_window`` (e.g. '7 days') the state keeps links
     only within a watermark on fetch time; older repeats must then be caught by the
     store anti join, so admitted links have to be appended to the store."""
+    # The static side of a stream-static join is re-run for every micro-batch, so the
+    # stored links are extracted from the documents once, into a folder of this run,
+    # and each batch scans that one column (with file statistics for the planner).
+    spark = feed_items.sparkSession
+    links_path = os.path.join(out, "stored_links", f"run={uuid.uuid4().hex}")
+    stored_links(story_files).write.mode("errorifexists").parquet(links_path)
     fresh = candidate_items(feed_item_scan(feed_items)).join(
-        stored_links(story_files), "canonical_url", "left_anti")
+        spark.read.parquet(links_path), "canonical_url", "left_anti")
     if dedupe_window:
         fresh = fresh.withWatermark("fetched_at", dedupe_window)
         unique = fresh.dropDuplicatesWithinWatermark(["canonical_url"])
