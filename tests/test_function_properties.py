@@ -101,3 +101,20 @@ def test_section_links(spark, texts):
         return host + "/world_" + u.split("/")[-1]
     urls = ["http://" + t.replace("\n", "") for t in texts]
     assert _apply(spark, urls, NF.canonical_url(F.lit("world_ledger"), "t")) == [python(u) for u in urls]
+
+
+@SETTINGS
+@given(values=st.lists(st.floats(min_value=-1e12, max_value=1e12, allow_nan=False)
+                       | st.sampled_from([5.0, 0.0005, 4.333333333333333, 1e-7, 12345678.5,
+                                          1e10, -2.5e-5, 0.1, 0.0]), min_size=1, max_size=40))
+def test_double_text(spark, values):
+    from decimal import Decimal
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    got = [r.x for r in df.select("i", TF.double_text("v").alias("x")).orderBy("i").collect()]
+    for v, text in zip(values, got):
+        assert float(text) == v
+        assert "E" not in text and "e" not in text and "." in text and not text.endswith(".")
+        want = format(Decimal(repr(v)), "f")
+        if "." not in want:
+            want += ".0"
+        assert text == want
