@@ -80,21 +80,27 @@ def double_text(c: Column | str) -> Column:
     one digit after the point: ``5.0``, ``4.333333333333333``, ``0.0005``.
 
     The digits are the fewest significant digits (1 to 17, tried in order with
-    ``%.Ne``) that round-trip; they are then written without an exponent.  Meant
-    for bounded report rows: it formats a value up to 17 times."""
+    ``%.Ne``) that round-trip; they are then written without an exponent.  Each
+    intermediate is bound once (a one-element ``transform``), so the expression
+    stays small.  Meant for bounded report rows: it formats a value up to 17 times."""
     x = col_of(c)
     tries = [F.format_string(f"%.{p}e", x) for p in range(17)]
     sci = F.coalesce(*[F.when(t.cast("double") == x, t) for t in tries])
     pattern = r"^(-?)(\d)(?:\.(\d+))?e([+-]\d+)\z"
-    sign = F.regexp_extract(sci, pattern, 1)
-    digits = F.concat(F.regexp_extract(sci, pattern, 2),
-                      F.regexp_replace(F.regexp_extract(sci, pattern, 3), "0+\\z", ""))
-    exp = F.regexp_extract(sci, pattern, 4).cast("int")
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    whole = F.rpad(F.substring(digits, 1, exp + 1), exp + 1, "0")
-    fraction = F.substring(digits, exp + 2, 400)
-    large = F.concat(sign, whole, F.lit("."),
-                     F.when(fraction == "", F.lit("0")).otherwise(fraction))
-    return (F.when(F.isnan(x) | (F.abs(x) == float("inf")), x.cast("string"))
-             .when(exp < 0, small)
-             .otherwise(large))
+
+    def parts(s: Column) -> Column:
+        digits = F.concat(F.regexp_extract(s, pattern, 2),
+                          F.regexp_replace(F.regexp_extract(s, pattern, 3), "0+\\z", ""))
+        return F.struct(F.regexp_extract(s, pattern, 1).alias("sign"), digits.alias("digits"),
+                        F.regexp_extract(s, pattern, 4).cast("int").alias("exp"))
+
+    def plain(t: Column) -> Column:
+        sign, digits, exp = t["sign"], t["digits"], t["exp"]
+        small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+        fraction = F.substring(digits, exp + 2, 400)
+        large = F.concat(sign, F.rpad(F.substring(digits, 1, exp + 1), exp + 1, "0"), F.lit("."),
+                         F.when(fraction == "", F.lit("0")).otherwise(fraction))
+        return F.when(exp < 0, small).otherwise(large)
+
+    bound = F.transform(F.transform(F.array(sci), parts), plain)[0]
+    return F.when(F.isnan(x) | (F.abs(x) == float("inf")), x.cast("string")).otherwise(bound)
