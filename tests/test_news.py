@@ -40,6 +40,7 @@ def _one(spark, expr, **cols):
     ("world_ledger", "http://www.site.exampleap/news/japan.html", "http://www.site.example/world_japan.html"),
     ("quote_post", 'http://q.example/"story-1"', "http://q.example/story-1"),
     ("other", "http://o.example/café", "http://o.example/caf%C3%A9"),
+    ("other", "http://o.example/❤/😀?q=a b", "http://o.example/%E2%9D%A4/%F0%9F%98%80?q=a b"),
     ("other", "http://o.example/Plain", "http://o.example/Plain"),
 ])
 def test_canonical_url_rules(spark, site, url, want):
