@@ -118,3 +118,27 @@ def test_double_text(spark, values):
         if "." not in want:
             want += ".0"
         assert text == want
+
+
+@SETTINGS
+@given(stamps=st.lists(st.tuples(
+    st.datetimes(min_value=__import__("datetime").datetime(1990, 1, 1),
+                 max_value=__import__("datetime").datetime(2030, 12, 31)).map(
+        lambda d: d.replace(microsecond=0)),
+    st.integers(min_value=-12 * 60, max_value=14 * 60).map(lambda m: m - m % 15),
+    st.sampled_from(["gmt", "offset", "iso"])), min_size=1, max_size=30))
+def test_feed_dates_round_trip(spark, stamps):
+    import datetime as dt
+    texts, want = [], []
+    for moment, minutes, form in stamps:
+        if form == "gmt":
+            texts.append(moment.strftime("%a, %d %b %Y %H:%M:%S GMT"))
+        elif form == "iso":
+            texts.append(moment.strftime("%Y-%m-%dT%H:%M:%SZ"))
+        else:
+            local = moment + dt.timedelta(minutes=minutes)
+            sign = "+" if minutes >= 0 else "-"
+            hh, mm = divmod(abs(minutes), 60)
+            texts.append(local.strftime("%a, %d %b %Y %H:%M:%S ") + f"{sign}{hh:02d}{mm:02d}")
+        want.append(moment)
+    assert _apply(spark, texts, NF.parse_feed_date("t")) == want
