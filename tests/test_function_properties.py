@@ -142,3 +142,58 @@ def test_feed_dates_round_trip(spark, stamps):
             texts.append(local.strftime("%a, %d %b %Y %H:%M:%S ") + f"{sign}{hh:02d}{mm:02d}")
         want.append(moment)
     assert _apply(spark, texts, NF.parse_feed_date("t")) == want
+
+
+HTML_PIECES = st.sampled_from([
+    "<article>", "<ARTICLE class='x'>", "</article>", "</Article >", "<articles>", "<script>",
+    "</script>", "<style type='t'>", "</style>", "<p>", "</p>", "<b>", "&amp;", "&lt;", "&gt;",
+    "&quot;", "&#39;", "&nbsp;", "&copy;", "&amp;lt;", "word", "Two", " ", "\n", "\t", "<", ">"])
+PAGES = st.lists(st.lists(HTML_PIECES, max_size=16).map("".join), min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(pages=PAGES)
+def test_article_text(spark, pages):
+    def python(html):
+        start = re.search(r"(?i)<article(?:\s[^>]*)?>", html)
+        if not start:
+            return ""
+        rest = html[start.end():]
+        end = re.search(r"(?i)</article\s*>", rest)
+        body = rest[:end.start()] if end else rest
+        body = re.sub(r"(?is)<script(?:\s[^>]*)?>.*?(?:</script\s*>|\Z)", "", body)
+        body = re.sub(r"(?is)<style(?:\s[^>]*)?>.*?(?:</style\s*>|\Z)", "", body)
+        body = re.sub(r"<[^>]*>", "", body)
+        for entity, char in NF.ENTITIES:
+            body = body.replace(entity, char)
+        body = re.sub(r"[ \t\n\x0b\f\r\xa0]+", " ", body)
+        return body.strip(" ")
+    assert _apply(spark, pages, NF.article_text("t")) == [python(p) for p in pages]
+
+
+CLEAN_PIECES = st.sampled_from([
+    "(photo by REUTERS", "(photo by REUTERS/A B)", ")", "(", "MENAFN", "(MENAFN - X)", " ", "\n",
+    "Subscribe to our newsletter for the latest headlines delivered every morning.", "text",
+    "Subscribe"])
+
+
+@SETTINGS
+@given(texts=st.lists(st.lists(CLEAN_PIECES, max_size=8).map("".join), min_size=1, max_size=30),
+       site=st.sampled_from(["boiler_times", "photo_daily", "menafn_east", "menafn_gulf", "other"]))
+def test_clean_text_all_rules(spark, texts, site):
+    literal = NF.CLEAN_RULES[0][2]
+
+    def python(t):
+        if site == "boiler_times":
+            t = t.replace(literal, "")
+        if site == "photo_daily":
+            i = t.find("(photo by REUTERS")
+            j = t.find(")", i + 1) if i >= 0 else -1
+            if j >= 0:
+                t = t[j + 1:]
+        if site in ("menafn_east", "menafn_gulf") and t.startswith("("):
+            j = t.find(")")
+            if j >= 0 and "MENAFN" in t[1:j]:
+                t = t[j + 1:]
+        return t.replace("\n", " ")
+    assert _apply(spark, texts, NF.clean_text(F.lit(site), "t")) == [python(t) for t in texts]
