@@ -89,15 +89,31 @@ CLEAN_RULES = [
 
 
 def clean_text(site: Column | str, text: Column | str, rules=CLEAN_RULES) -> Column:
-    """Remove each site's boilerplate, then replace newlines with spaces."""
-    site, out = col_of(site), col_of(text)
+    """Remove each site's boilerplate (its rules in order), then replace newlines with
+    spaces.
+
+    Sites sharing the same rules form one branch of a single CASE, so the input
+    appears once per branch and exactly one branch runs per row."""
+    site, text = col_of(site), col_of(text)
+    per_site: dict[str, list[tuple[str, str]]] = {}
     for sites, kind, pattern in rules:
-        if kind == "literal":
-            fixed = F.replace(out, F.lit(pattern), F.lit(""))
-        else:
-            fixed = F.regexp_replace(out, pattern, "")
-        out = F.when(site.isin(*sites), fixed).otherwise(out)
-    return F.regexp_replace(out, "\n", " ")
+        for name in sites:
+            per_site.setdefault(name, []).append((kind, pattern))
+    groups: dict[tuple, list[str]] = {}
+    for name, site_rules in per_site.items():
+        groups.setdefault(tuple(site_rules), []).append(name)
+    cleaned = None
+    for site_rules, names in groups.items():
+        fixed = text
+        for kind, pattern in site_rules:
+            if kind == "literal":
+                fixed = F.replace(fixed, F.lit(pattern), F.lit(""))
+            else:
+                fixed = F.regexp_replace(fixed, pattern, "")
+        condition = site.isin(*names)
+        cleaned = F.when(condition, fixed) if cleaned is None else cleaned.when(condition, fixed)
+    cleaned = text if cleaned is None else cleaned.otherwise(text)
+    return F.regexp_replace(cleaned, "\n", " ")
 
 
 # Extraction profile per feed language; other languages are not supported.

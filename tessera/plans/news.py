@@ -110,15 +110,16 @@ def extract_article_text(feed_items: DataFrame) -> DataFrame:
 
 def clean_article_text(feed_items: DataFrame) -> DataFrame:
     """Page text with the site's boilerplate removed and newlines replaced."""
-    return feed_items.where(F.col("html").isNotNull()).select(
-        "site", "url", "fetched_at", clean_text("site", article_text("html")).alias("text"))
+    pages = computed(feed_items.where(F.col("html").isNotNull()), "_article", article_text("html"))
+    return pages.select("site", "url", "fetched_at",
+                        clean_text("site", "_article").alias("text"))
 
 
 def news_ingest(scanned: DataFrame, story_files: DataFrame) -> DataFrame:
     """New, cleaned articles that pass the violence screen, one per canonical link."""
     items = new_items(scanned, story_files, extra=("lang", "published_ts", "html"))
-    texts = computed(items.where(F.col("html").isNotNull()), "text",
-                     clean_text("site", article_text("html")))
+    pages = computed(items.where(F.col("html").isNotNull()), "_article", article_text("html"))
+    texts = computed(pages, "text", clean_text("site", "_article")).drop("_article")
     accepted = screened(texts.where(F.col("text") != ""), "text")
     return accepted.select("canonical_url", "url", "title", "published_ts", "site", "lang", "text")
 
