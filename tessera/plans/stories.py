@@ -58,8 +58,9 @@ ROLE_RULES: dict[str, tuple[str, list[tuple[str, int, int]]]] = {
 def parse_story_files(story_files: DataFrame) -> DataFrame:
     """One row per file with the story fields and ``reason``: null when usable,
     'invalid_json' when the content is not one JSON object, 'no_story' when it has
-    no string STORY."""
-    v = F.try_parse_json("content")
+    no string STORY.  Each document is parsed once, into a variant column."""
+    parsed = computed(story_files, "_v", F.try_parse_json("content"))
+    v = F.col("_v")
     story_type = F.schema_of_variant(F.variant_get(v, "$.STORY", "variant"))
     reason = (F.when(v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), "invalid_json")
                .when(story_type.isNull() | (story_type != "STRING"), "no_story"))
@@ -67,7 +68,7 @@ def parse_story_files(story_files: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
         return F.try_variant_get(v, f"$.{name}", "string")
 
-    return story_files.select(
+    return parsed.select(
         F.regexp_replace("file_name", r"\.txt\z", "").alias("doc_id"),
         "file_name",
         field("STORY").alias("story"), field("URL").alias("url"), field("TITLE").alias("title"),
