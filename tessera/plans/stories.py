@@ -148,8 +148,8 @@ def role_spans(frames: str = "frames", roles: Sequence[str] = EVENT_ROLES) -> Co
 
 def extract_role_spans(frame_parses: DataFrame, roles: Sequence[str] = EVENT_ROLES) -> DataFrame:
     """Per parsed sentence with at least one, the victim and weapon spans in order."""
-    spans = frame_parses.distinct().select("file_name", "line_no",
-                                           role_spans("frames", roles).alias("spans"))
+    rows = frame_parses.distinct().select("file_name", "line_no", "frames")
+    spans = computed(rows, "spans", role_spans("frames", roles)).drop("frames")
     return spans.where(F.size("spans") > 0)
 
 
