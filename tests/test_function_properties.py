@@ -17,7 +17,7 @@ from tessera.functions import text as TF
 ALPHABET = st.sampled_from(list("ab Z.,:#_\t\n()é❤-/") + ["List(", ". ", "not ", "good", "bad",
                                                          "#Alpha", "MENAFN", ".example"])
 TEXTS = st.lists(st.lists(ALPHABET, max_size=12).map("".join), min_size=1, max_size=40)
-SETTINGS = settings(max_examples=8, deadline=None,
+SETTINGS = settings(max_examples=8, deadline=None, derandomize=True,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
