@@ -112,7 +112,9 @@ def ratings_for_mention(reviews: DataFrame, businesses: DataFrame,
     """User and stars of every review of each listing whose whole record mentions ``text``.
 
     Each qualifying listing joins separately.  The listings are first counted per id,
-    so the join is one-to-one and the repetition happens after it, per row.
+    so the join is one-to-one and the repetition happens after it, per row; the
+    counted side has one row per id, so a hot business's reviews can be split
+    across tasks by adaptive skew handling without changing the result.
     """
     qualifying = (businesses.where(listing_record(businesses).contains(text))
                             .groupBy(trim_id("business_id").alias("_bid"))
@@ -166,7 +168,8 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
 
 
 def orphan_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Reviews whose trimmed business id matches no trimmed listing id."""
+    """Reviews whose trimmed business id matches no trimmed listing id (an anti join
+    against the distinct listed ids, one row per id)."""
     listed = distinct_keys(businesses, trim_id("business_id"), "_bid")
     trimmed = reviews.withColumn("business_id", trim_id("business_id"))
     return (trimmed.join(listed, F.col("business_id") == F.col("_bid"), "left_anti")
@@ -196,8 +199,9 @@ def approx_median_stars(reviews: DataFrame, accuracy: int = 1000) -> DataFrame:
 def validate_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Every review row with its first problem (null when clean).
 
-    Equal rows are counted with one aggregation instead of a window, joined once to
-    the listed ids, and expanded back to one row per input row.
+    Equal rows are counted with one aggregation instead of a window (the key holds
+    the review id, so no group is hot), joined once to the distinct listed ids, and
+    expanded back to one row per input row.
     """
     listed = distinct_keys(businesses, trim_id("business_id"), "_bid").withColumn(
         "_listed", F.lit(True))
