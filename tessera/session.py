@@ -14,8 +14,9 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Defaults chosen for large inputs; each is applied only where the cluster has not
-# already set the key.
+# Defaults chosen for large inputs.  All are session (SQL) settings, applied only to
+# a session this module creates and only where neither the cluster's configuration
+# nor the caller set the key.
 SCALE_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -29,7 +30,6 @@ SCALE_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.ui.enabled": "false",
     # Streaming state (admitted links, running totals) can grow with the data.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -38,15 +38,24 @@ SCALE_DEFAULTS = {
 
 def build_session(app_name: str = "tessera", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or get a session with the scale defaults, without overriding cluster settings."""
+    """The active session, unchanged, or a new one with the scale defaults.
+
+    A session that already exists belongs to its owner and is returned as it is.  A
+    new session gets ``conf`` and then each default whose key neither the cluster's
+    configuration nor ``conf`` set."""
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    settings = dict(SCALE_DEFAULTS)
-    settings.update(conf or {})
-    for key, value in settings.items():
+    for key, value in (conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    explicit = spark.sparkContext.getConf()
+    for key, value in SCALE_DEFAULTS.items():
+        if not explicit.contains(key) and key not in (conf or {}):
+            spark.conf.set(key, value)
     return spark
 
 
