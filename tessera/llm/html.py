@@ -78,13 +78,15 @@ def page_blocks(html: str) -> list[Block]:
             elif name == "br":
                 parts.append(" ")
             continue
-        end_block()
         if closing:
             at = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
             if at is not None:
+                end_block()
                 del open_elements[at:]
                 in_link = 0
-        elif name not in VOID:
+            continue
+        end_block()
+        if name not in VOID:
             if open_elements and open_elements[-1][0] in CLOSES.get(name, ()):
                 open_elements.pop()
             said = " ".join(a or b or c for a, b, c in NAMES.findall(match[4])).lower() if match[4] else ""

@@ -124,14 +124,19 @@ def fit_private_data_model(docs: DataFrame, doc_id: str = "doc_id", text: str =
                            most: int = 5000) -> PrivateDataModel:
     """Potentials from the pattern matches of at most ``most`` texts that hold a digit or @.
 
-    Training is piecewise: each potential is the smoothed frequency of its labels.
+    Training is piecewise: each potential is the smoothed frequency of its labels.  Words
+    outside the patterns that resemble a match teach nothing, as the field is to label them.
     Executors count; the driver gets one row for each shape and pair of labels."""
     def factors():
         def of(content: str) -> list[str]:
             words = _words(content, pattern_spans(content))
-            named = [f"w {shape} {label}" for shape, label in zip(words.shapes, words.labels)]
+            matched = words.labels != OTHER
+            open_words = {k for edge in words.skip if matched[edge[0]] != matched[edge[1]] for k in edge if not matched[k]}
+            named = [f"w {shape} {label}" for k, (shape, label) in enumerate(zip(words.shapes, words.labels))
+                     if k not in open_words]
             for name, edges in (("c", words.chain), ("s", words.skip)):
-                named += [f"{name} {words.labels[i]} {words.labels[j]}" for i, j in edges]
+                named += [f"{name} {words.labels[i]} {words.labels[j]}" for i, j in edges
+                          if not open_words & {i, j}]
             return named
         return of
 

@@ -20,7 +20,7 @@ from tessera.llm.components import connected_components
 from tessera.llm.support import staged, text_function
 
 SEED = 42
-BUCKET_LIMIT = 1024  # fingerprints compared with each other in one bucket
+BLOCK = 1536  # fingerprints compared with each other at a time
 SLICE = 1 << 18  # shingles hashed at a time
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
@@ -46,7 +46,7 @@ def text_fingerprint(text: str, shingle: int) -> int:
     return int(np.packbits(counts.ravel() * 2 > total, bitorder="little").view("<i8")[0])
 
 
-def covering_masks(radius: int, seed: int) -> list[int]:
+def covering_masks(radius: int, seed: int = 0) -> list[int]:
     """The 2**(radius+1)-1 masks of a covering family over 64 bits, as signed integers."""
     vectors = np.random.default_rng(seed).permutation(64) % (1 << (radius + 1))
     masks = []
@@ -56,18 +56,18 @@ def covering_masks(radius: int, seed: int) -> list[int]:
     return masks
 
 
-def _bucket_links(radius: int):
-    """Links every fingerprint of a bucket to the first one that it reaches."""
+def _block_links(radius: int):
+    """Links every fingerprint of a block to the first one that it reaches."""
 
     @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
-    def link(buckets: pa.Array) -> pa.Array:
+    def link(blocks: pa.Array) -> pa.Array:
         out = []
-        for bucket in buckets:
-            prints = np.sort(np.array(bucket.as_py(), np.int64))
+        for block in blocks:
+            prints = np.sort(np.array(block.as_py(), np.int64))
             near = np.bitwise_count((prints[:, None] ^ prints[None, :]).view(np.uint64)) <= radius
-            root = np.arange(len(prints))
+            root = np.arange(len(prints), dtype=np.int32)
             while True:
-                lower = np.where(near, root[None, :], len(prints)).min(1)
+                lower = np.where(near, root[None, :], np.int32(len(prints))).min(1)
                 lower = lower[lower]
                 if (lower == root).all():
                     break
@@ -81,24 +81,21 @@ def _bucket_links(radius: int):
 def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``radius`` bits.
 
-    ``prints`` has one column, fingerprint, without repeats.  A bucket of more than
-    BUCKET_LIMIT fingerprints is split by a further covering family, whose masks fix other
-    bits as well: still no pair is lost, and each level leaves fewer values to differ in."""
-    links, level = None, 0
-    rows = prints.select("fingerprint", F.lit(0).cast("bigint").alias("bucket"))
-    while True:
-        keys = [F.xxhash64("bucket", F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(mask).cast("bigint")))
-                for i, mask in enumerate(covering_masks(radius, level))]
-        keyed = staged(rows.select("fingerprint", F.explode(F.array(*keys)).alias("bucket")))
-        shared = staged(keyed.groupBy("bucket").count().where("count > 1"))
-        found = (keyed.join(shared.where(F.col("count") <= BUCKET_LIMIT), "bucket")
-                 .groupBy("bucket").agg(F.collect_set("fingerprint").alias("prints"))
-                 .select(F.explode(_bucket_links(radius)("prints")).alias("link")).select("link.*"))
-        links = found if links is None else links.unionByName(found)
-        large = shared.where(F.col("count") > BUCKET_LIMIT)
-        if large.isEmpty():
-            return links.distinct()
-        rows, level = keyed.join(large, "bucket").select("fingerprint", "bucket"), level + 1
+    ``prints`` has one column, fingerprint, without repeats.  A bucket of more than BLOCK
+    fingerprints is divided into parts, and each pair of parts is compared on its own, so no
+    task holds more than a block and no pair is lost; only the links that connect leave it."""
+    keys = [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(mask).cast("bigint")))
+            for i, mask in enumerate(covering_masks(radius))]
+    keyed = staged(prints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket")))
+    shared = staged(keyed.groupBy("bucket").count().where("count > 1")
+                    .select("bucket", F.when(F.col("count") <= BLOCK, 1)
+                            .otherwise(F.ceil(F.col("count") * 3 / BLOCK)).cast("int").alias("parts")))
+    part = F.pmod(F.xxhash64("fingerprint"), "parts").cast("int")
+    blocks = (keyed.join(shared, "bucket").withColumn("part", part)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .groupBy("bucket", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"))
+              .agg(F.collect_list("fingerprint").alias("prints")))
+    return blocks.select(F.explode(_block_links(radius)("prints")).alias("link")).select("link.*").distinct()
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, doc_id: str = "doc_id",
