@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.support import staged, text_function
+from tessera.llm.support import broadcast_if_small, staged, text_function
 
 SEED = 42
 BLOCK = 1536  # fingerprints compared with each other at a time
@@ -128,9 +128,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, doc
     ids = staged(groups.groupBy("doc_id").agg(
         F.count("*").alias("copies"),
         F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("first")))
-    # Few ids leave, so their list is the smaller side of the join.
-    leaving = ids.where("not first or copies > 1").select(F.col("doc_id").alias(doc_id))
-    kept = docs.join(leaving, doc_id, "left_anti").where(F.col(doc_id).isNotNull()).select(docs.columns)
+    # Fewer ids leave than stay; up to a million of them are sent to the texts, not the reverse.
+    leaving = staged(ids.where("not first or copies > 1").select(F.col("doc_id").alias(doc_id)))
+    kept = docs.join(broadcast_if_small(leaving), doc_id, "left_anti").where(F.col(doc_id).isNotNull()).select(docs.columns)
     several = ids.where("first and (copies > 1 or doc_id is null)").select("doc_id")
     if several.isEmpty():
         return kept
