@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.support import Threshold, labelled_texts, share_of_ones, text_function
 
-WINDOW, PART = 96, 48  # bytes of a window, and of the parts in which it is looked at closely
+WINDOW, PART = 48, 24  # bytes of a window, and of the parts in which it is looked at closely
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 FAST, EXACT = (zstandard.STRATEGY_GREEDY, 4), (zstandard.STRATEGY_BTOPT, 3)
 
@@ -48,28 +48,34 @@ def windows(data: bytes, size: int) -> Iterator[bytes]:
         start = end
 
 
-def _compressor(content: bytes, strategy: int, shortest: int) -> Callable[[bytes], bytes]:
+def _length_function(content: bytes, strategy: int, shortest: int) -> Callable[[bytes], int]:
+    """Compressed length of a window, given ``content`` as the dictionary.
+
+    The window is written twice: the second copy costs next to nothing, and without it short
+    text would often be stored as it is, whatever the dictionary holds."""
     settings = zstandard.ZstdCompressionParameters.from_level(
-        6, source_size=WINDOW, dict_size=len(content), strategy=strategy, min_match=shortest,
+        6, source_size=2 * WINDOW, dict_size=len(content), strategy=strategy, min_match=shortest,
         write_checksum=False, write_content_size=False, write_dict_id=False)
     known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     known.precompute_compress(compression_params=settings)
-    return zstandard.ZstdCompressor(dict_data=known, compression_params=settings).compress
+    compress = zstandard.ZstdCompressor(dict_data=known, compression_params=settings).compress
+    return lambda window: len(compress(window + window))
 
 
 def distance_function(ordinary: bytes, toxic: bytes) -> Callable[[str], float]:
     """The largest number of bytes that the toxic dictionary saves in a window of a text.
 
     All windows are compressed with a fast search; those that save anything are compressed
-    again in parts with an optimal one, whose result counts."""
-    fast = [_compressor(content, *FAST) for content in (ordinary, toxic + ordinary)]
-    exact = [_compressor(content, *EXACT) for content in (ordinary, toxic + ordinary)]
+    again in parts with an optimal one, whose result counts.  The toxic dictionary stands
+    next to the window, where references are shortest; blanks take its place in the other."""
+    contents = ordinary + b" " * len(toxic), ordinary + toxic
+    fast, exact = ([_length_function(content, *how) for content in contents] for how in (FAST, EXACT))
 
     def distance(text: str) -> float:
         most = 0
         for window in windows(lowered(text), WINDOW):
-            if len(fast[1](window)) < len(fast[0](window)):
-                most = max(most, *(len(exact[0](part)) - len(exact[1](part)) for part in windows(window, PART)))
+            if fast[1](window) < fast[0](window):
+                most = max(most, *(exact[0](part) - exact[1](part) for part in windows(window, PART)))
         return float(most)
 
     return distance
@@ -126,7 +132,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
         if is_toxic:
             found = [w for w in WORD.findall(lowered(content)) if w in chosen]
             telling += [b" " + word + b" " for word in found]
-    toxic = _trained(telling * 5, size // 4) + b" " + b" ".join(words)[-size:] + b" " if words else b""
+    # The last bytes of a dictionary are never referred to.
+    toxic = _trained(telling, size // 4) + b" " + b" ".join(words)[-size:] + b" " * 9 if words else b""
     distance = distance_function(ordinary, toxic)
     held = [row for row, left_out in zip(rows, spare) if left_out]
     margins = np.array([distance(content) for _, content in held])
