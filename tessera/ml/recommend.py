@@ -20,21 +20,20 @@ ITERATIONS = 10
 REGULARISATION = 0.01
 SEED = 20160101
 TOP_ITEMS = 10
+BLOCKS = 10
 
 
 def fit_ratings_model(ratings: DataFrame, rank: int = RANK, iterations: int = ITERATIONS,
                       reg: float = REGULARISATION, seed: int = SEED,
-                      blocks: int | None = None) -> ALSModel:
+                      blocks: int = BLOCKS) -> ALSModel:
     """Fit ALS on (user_id, item_id, rating) with a fixed seed, so a re-run gives the same model.
 
-    User and item blocks follow the session's parallelism (at least 10), so each solve
-    stage runs as many tasks as the cluster has cores rather than a fixed ten."""
-    spark = ratings.sparkSession
-    shared_dir(spark)  # makes sure the checkpoint directory is set
-    n_blocks = blocks or max(10, spark.sparkContext.defaultParallelism)
+    The model depends on the number of user and item blocks, so that is a setting and does
+    not follow the cluster; raise ``blocks`` to give a large cluster more tasks."""
+    shared_dir(ratings.sparkSession)  # makes sure the checkpoint directory is set
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="user_id", itemCol="item_id",
               ratingCol="rating", coldStartStrategy="drop", seed=seed, checkpointInterval=5,
-              numUserBlocks=n_blocks, numItemBlocks=n_blocks)
+              numUserBlocks=blocks, numItemBlocks=blocks)
     return als.fit(ratings)
 
 

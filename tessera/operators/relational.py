@@ -58,12 +58,6 @@ def group_collect(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return df.groupBy(*keys).agg(F.sort_array(F.collect_list(packed)).alias(name))
 
 
-def replicate(df: DataFrame, count_col: str) -> DataFrame:
-    """Repeat each row ``count_col`` times (and drop that column)."""
-    return (df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col(count_col).cast("int"))))
-              .drop("_copy", count_col))
-
-
 def distinct_keys(df: DataFrame, key: Column, name: str) -> DataFrame:
     """Distinct non-null values of an expression, as a one-column key table."""
     return df.select(key.alias(name)).where(F.col(name).isNotNull()).distinct()

@@ -73,10 +73,12 @@ def sentiment_records(decoded: DataFrame, tracked=TRACKED_TAGS,
 
 
 def sentiment_document(records: DataFrame) -> DataFrame:
-    """Index-ready JSON per record; null fields (unset flags, location) are omitted."""
+    """Index-ready JSON per record; null fields (unset flags, location) are omitted.
+
+    Times are written in UTC, whatever the session's time zone."""
     doc = F.to_json(F.struct("text", "sentiment", "positive", "neutral", "negative", "timestamp",
                              "location"),
-                    {"timestampFormat": DOC_TIME_FORMAT, "ignoreNullFields": "true"})
+                    {"timestampFormat": DOC_TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "true"})
     return records.select("kafka_partition", "kafka_offset", doc.alias("doc"))
 
 

@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import trim_space
-from tessera.operators.relational import pick_per_key
 from tessera.sources.tables import read_table
 
 NO_GENRES = "(no genres listed)"
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """One rating per (user, item): latest rated_at, then the highest rating."""
-    rated = ratings.where(F.col("rating").isNotNull())
-    return pick_per_key(rated, ["user_id", "item_id"], ["rated_at", "rating"], [], latest=True) \
-        .select("user_id", "item_id", "rating", "rated_at")
+    """One rating per (user, item): latest rated_at, then the highest rating.
+
+    Both steps keep fixed-width values, so they run as hash aggregations without a sort,
+    and the second reuses the partitioning by user and item."""
+    rated = ratings.where(F.col("rating").isNotNull()).repartition("user_id", "item_id")
+    highest = rated.groupBy("user_id", "item_id", "rated_at").agg(F.max("rating").alias("rating"))
+    return highest.groupBy("user_id", "item_id").agg(F.max_by("rating", "rated_at").alias("rating"),
+                                                     F.max("rated_at").alias("rated_at"))
 
 
 def per_item(latest: DataFrame) -> DataFrame:

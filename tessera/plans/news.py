@@ -138,11 +138,11 @@ def store_documents(articles: DataFrame) -> DataFrame:
     the raw URL (so the store recognises the canonical link again) and the story."""
     content = F.to_json(F.struct(F.col("url").alias("URL"), F.col("title").alias("TITLE"),
                                  F.col("site").alias("SITE"), F.col("lang").alias("LANG"),
-                                 F.date_format("published_ts", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("DATE"),
+                                 F.date_format(F.to_utc_timestamp("published_ts", F.current_timezone()),
+                                               "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("DATE"),
                                  F.col("text").alias("STORY"),
                                  F.col("canonical_url").alias("CANONICAL_URL")))
-    return articles.select(F.concat(F.sha2("canonical_url", 256).substr(1, 22),
-                                    F.lit(".txt")).alias("file_name"),
+    return articles.select(F.concat(F.sha2("canonical_url", 256), F.lit(".txt")).alias("file_name"),
                            content.alias("content"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import double_text, is_list_literal, list_literal_items, trim_id
-from tessera.operators.relational import (distinct_keys, pick_per_key, rank_rows, replicate,
+from tessera.operators.relational import (distinct_keys, pick_per_key, rank_rows,
                                          top_k)
 from tessera.sources.tables import read_table
 
@@ -92,11 +92,11 @@ def ratings_in_place(reviews: DataFrame, businesses: DataFrame,
                      place: str = "Stanford") -> DataFrame:
     """User and stars of every review of a business whose address contains ``place``.
 
-    A semi join against the distinct qualifying ids: a business listed twice does not
-    multiply reviews, and adaptive execution splits the hot business's partition.
+    A semi join: a business listed twice does not multiply reviews.  The listings reach it
+    straight from their shuffle, as adaptive execution splits a hot business only then.
     """
-    ids = distinct_keys(businesses.where(F.col("full_address").contains(place)),
-                        trim_id("business_id"), "_bid")
+    ids = businesses.where(F.col("full_address").contains(place)).select(
+        trim_id("business_id").alias("_bid"))
     return (reviews.join(ids, trim_id("business_id") == F.col("_bid"), "left_semi")
                    .select("user_id", "stars"))
 
@@ -111,16 +111,13 @@ def ratings_for_mention(reviews: DataFrame, businesses: DataFrame,
                         text: str = "Stanford") -> DataFrame:
     """User and stars of every review of each listing whose whole record mentions ``text``.
 
-    Each qualifying listing joins separately.  The listings are first counted per id,
-    so the join is one-to-one and the repetition happens after it, per row; the
-    counted side has one row per id, so a hot business's reviews can be split
-    across tasks by adaptive skew handling without changing the result.
+    Each qualifying listing joins separately, so its reviews repeat for every listing.  No
+    aggregation stands before the join: adaptive execution can split a hot business.
     """
-    qualifying = (businesses.where(listing_record(businesses).contains(text))
-                            .groupBy(trim_id("business_id").alias("_bid"))
-                            .agg(F.count(F.lit(1)).alias("_listings")))
-    joined = reviews.join(qualifying, trim_id("business_id") == F.col("_bid"), "inner")
-    return replicate(joined.select("user_id", "stars", "_listings"), "_listings")
+    qualifying = businesses.where(listing_record(businesses).contains(text)).select(
+        trim_id("business_id").alias("_bid"))
+    return (reviews.join(qualifying, trim_id("business_id") == F.col("_bid"), "inner")
+                   .select("user_id", "stars"))
 
 
 def business_rating_summary(reviews: DataFrame) -> DataFrame:
@@ -169,8 +166,8 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
 
 def orphan_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Reviews whose trimmed business id matches no trimmed listing id (an anti join
-    against the distinct listed ids, one row per id)."""
-    listed = distinct_keys(businesses, trim_id("business_id"), "_bid")
+    against the listed ids, which splits a hot business)."""
+    listed = businesses.select(trim_id("business_id").alias("_bid"))
     trimmed = reviews.withColumn("business_id", trim_id("business_id"))
     return (trimmed.join(listed, F.col("business_id") == F.col("_bid"), "left_anti")
                    .select("review_id", "user_id", "business_id", "stars"))
@@ -184,7 +181,7 @@ def approx_reviewers_per_business(reviews: DataFrame, lg_k: int = 14) -> DataFra
     reviews stays small in the partial aggregates; ``approx_count_distinct`` keeps a
     dense buffer for every group.  lg_k = 14 gives a relative standard error of
     about 0.8%."""
-    sketch = F.hll_sketch_agg("user_id", lg_k)
+    sketch = F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_k)  # an empty id counts, too
     return (reviews.groupBy(trim_id("business_id").alias("business_id"))
                    .agg(F.hll_sketch_estimate(sketch).alias("approx_reviewers")))
 
@@ -208,7 +205,9 @@ def validate_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     groups = (reviews.groupBy("review_id", "user_id",
                               trim_id("business_id").alias("business_id"), "stars")
                      .agg(F.count(F.lit(1)).alias("_n")))
-    checked = groups.join(listed, F.col("business_id") == F.col("_bid"), "left")
+    # The null-safe comparison puts a shuffle of its own behind the distinct ids, which
+    # adaptive execution needs to split a hot business.
+    checked = groups.join(listed, F.col("business_id").eqNullSafe(F.col("_bid")), "left")
     first_problem = (F.when(F.col("stars").isNull(), "null_stars")
                       .when(~F.col("stars").isin(1.0, 2.0, 3.0, 4.0, 5.0), "stars_out_of_range")
                       .when(F.col("_listed").isNull(), "unknown_business"))

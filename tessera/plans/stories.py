@@ -55,6 +55,12 @@ ROLE_RULES: dict[str, tuple[str, list[tuple[str, int, int]]]] = {
 }
 
 
+# Words that name weapons, attacks and persons in event coding.
+WEAPON_WORDS = ["bomb", "rifle", "grenade", "knife"]
+ATTACK_WORDS = ["killed", "kills", "massacre", "bomb", "bombing", "bomber", "beheaded", "murder", "assassinate"]
+PERSON_WORDS = ["people", "residents", "villagers", "civilians", "police", "officials", "forces"]
+
+
 def parse_story_files(story_files: DataFrame) -> DataFrame:
     """One row per file with the story fields and ``reason``: null when usable,
     'invalid_json' when the content is not one JSON object, 'no_story' when it has
@@ -232,6 +238,40 @@ def tag_story_roles(stories: DataFrame, rules=None) -> DataFrame:
                          F.col("sent_no").alias("line_no"), "sentence", "frames")
 
 
+def tag_events(sentences: DataFrame, text_col: str = "sentence") -> DataFrame:
+    """Annotate each sentence with its weapon words and, in a sentence that tells of an
+    attack, its person words: one frame per word, in reading order and in the frame-parser
+    schema.  Words are runs of ASCII letters, compared in lower case."""
+    words = computed(sentences, "_words", F.regexp_extract_all(F.col(text_col), F.lit("([A-Za-z]+)"), 1))
+    attack = F.exists("_words", lambda w: F.lower(w).isin(ATTACK_WORDS))
+
+    def role(word: Column) -> Column:
+        return (F.when(F.lower(word).isin(WEAPON_WORDS), "Weapon")
+                 .when(attack & F.lower(word).isin(PERSON_WORDS), "Victim"))
+
+    def frame(hit: Column) -> Column:
+        span = F.struct(hit["pos"].alias("start"), (hit["pos"] + 1).alias("end"), hit["word"].alias("text"))
+        element = F.struct(hit["role"].alias("name"), F.array(span).alias("spans"))
+        annotation = F.struct(F.lit(0).alias("rank"), F.lit(1.0).alias("score"),
+                              F.array(element).alias("frameElements"))
+        return F.struct(F.struct(hit["role"].alias("name")).alias("target"),
+                        F.array(annotation).alias("annotationSets"))
+
+    named = F.transform("_words", lambda w, i: F.struct(w.alias("word"), i.alias("pos"), role(w).alias("role")))
+    hits = F.filter(named, lambda hit: hit["role"].isNotNull())
+    return words.withColumn("frames", F.transform(hits, frame)).drop("_words")
+
+
+def event_mentions(stories: DataFrame) -> DataFrame:
+    """Every victim and weapon mention of stored stories, numbered within its sentence."""
+    tagged = tag_events(story_sentences(stories))
+    mention = F.posexplode("frames").alias("pos", "frame")
+    element = F.col("frame.annotationSets")[0]["frameElements"][0]
+    return (tagged.select("doc_id", "sent_no", mention)
+            .select("doc_id", "sent_no", (F.col("pos") + 1).cast("int").alias("span_no"),
+                    element["name"].alias("role"), element["spans"][0]["text"].alias("text")))
+
+
 def _stories(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_stories(read_table(spark, data_dir, "story_files"))
 
@@ -348,3 +388,8 @@ SELECT s.doc_id, s.sent_no, CAST(sp.span_no AS INTEGER) AS span_no, sp.span.role
        sp.span.text AS text, s.sentence
 FROM sent s JOIN sp ON s.doc_id || '.txt' = sp.file_name AND s.sent_no = sp.line_no
 """
+
+
+def run_event_coding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victim and weapon mentions of every usable stored story."""
+    return event_mentions(_stories(spark, data_dir))

@@ -92,20 +92,3 @@ def stable_key(*values: str) -> str:
     """Short digest naming a job's state folder after its inputs."""
     digest = hashlib.sha1("\x00".join(values).encode("utf-8")).hexdigest()
     return digest[:16]
-
-
-_FINGERPRINT: list[str] = []
-
-
-def code_fingerprint() -> str:
-    """Digest of the library's source files; part of every streaming state key."""
-    if not _FINGERPRINT:
-        root = os.path.dirname(os.path.abspath(__file__))
-        digest = hashlib.sha1()
-        for folder, _, files in sorted(os.walk(root)):
-            for name in sorted(files):
-                if name.endswith(".py"):
-                    with open(os.path.join(folder, name), "rb") as handle:
-                        digest.update(handle.read())
-        _FINGERPRINT.append(digest.hexdigest()[:12])
-    return _FINGERPRINT[0]

@@ -48,8 +48,10 @@ def scan_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
         if field.dataType.simpleString() == "string":
             typed = F.get(F.col("_f"), i)
         elif field.dataType.simpleString() in ("int", "bigint"):
-            typed = raw.try_cast("double").cast(field.dataType)
-            bad.append(raw.isNotNull() & (raw != "") & raw.try_cast("double").isNull())
+            # Large integers keep every digit; "3.0" is 3, but fractions and overflow are bad.
+            exact = raw.try_cast("decimal(38,10)")
+            typed = F.when(exact == F.floor(exact), exact.try_cast(field.dataType))
+            bad.append(raw.isNotNull() & (raw != "") & typed.isNull())
         else:
             typed = raw.try_cast(field.dataType)
             bad.append(raw.isNotNull() & (raw != "") & typed.isNull())

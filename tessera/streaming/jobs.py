@@ -4,8 +4,8 @@ Each ``start_*`` function starts a checkpointed query (a long-running one with a
 processing-time trigger, or an available-now run) and each ``run_*`` function is
 the (spark, data_dir) entry that runs the job to the end of the current input and
 returns its complete output.  State and output live under the session's shared
-checkpoint folder, keyed by job name and input folder, so a second run resumes
-from the checkpoint instead of repeating work.
+checkpoint folder, keyed by job name and the files of the input table, so a second run
+over unchanged input reads what the first one wrote.
 """
 
 from __future__ import annotations
@@ -23,12 +23,12 @@ from tessera.functions.text import strip_non_ascii
 from tessera.plans.news import (append_to_store, candidate_items, feed_item_scan, news_ingest,
                                 publish_texts, stored_links)
 from tessera.plans.stories import tag_roles
-from tessera.session import code_fingerprint, shared_dir, stable_key
-from tessera.sources.tables import FRAMES_TYPE, read_table, read_table_stream
+from tessera.session import shared_dir, stable_key
+from tessera.sources.tables import FRAMES_TYPE, read_table, read_table_stream, table_path
 from pyspark.errors import AnalysisException
 
 from tessera.streaming.runner import (read_current, read_latest, read_output, run_to_end,
-                                      start, write_batch_outputs, write_changes)
+                                      start, table_files, write_batch_outputs, write_changes)
 
 DECODED_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
                   "text string")
@@ -43,15 +43,18 @@ TOTALS_SCHEMA = "positive bigint, neutral bigint, negative bigint"
 HASHTAG_SCHEMA = "hashtag string, n_messages bigint"
 LINK_SCHEMA = "canonical_url string, site string, url string"
 SENTENCE_SCHEMA = "kafka_partition int, kafka_offset bigint, sent_no int, sentence string"
+STATE_VERSION = "1"  # raised only when the format of state or output changes
 DASHBOARD_REFRESH = {"processingTime": "1 minute"}
 
 
-def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """State and output folder of a job over one input folder.  The key includes the
-    library's code fingerprint, so changed code never resumes from old state."""
-    where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
-    key = stable_key(where, code_fingerprint())
-    return shared_dir(spark, "streams", job, key)
+def job_dir(spark: SparkSession, job: str, data_dir: str, table: str = "stream_messages") -> str:
+    """State and output folder of one run of a job over a table as it is now.
+
+    The key covers the table's files, their sizes and times, so a replaced or extended table
+    is processed whole.  Long-running queries are started with a folder of the caller's own
+    and go on from it after every restart, whatever has changed in the library since."""
+    files = table_files(spark, table_path(data_dir, table))
+    return shared_dir(spark, "streams", job, stable_key(STATE_VERSION, *files))
 
 
 # ------------------------------------------------------------------ decoding
@@ -254,7 +257,7 @@ def start_new_urls(feed_items: DataFrame, story_files: DataFrame, out: str,
 
 def run_new_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream feed items; every canonical link admitted once, across restarts."""
-    out = job_dir(spark, "new_urls_stream", data_dir)
+    out = job_dir(spark, "new_urls_stream", data_dir, "feed_items")
     run_to_end(start_new_urls(read_table_stream(spark, data_dir, "feed_items"),
                               read_table(spark, data_dir, "story_files"), out))
     try:

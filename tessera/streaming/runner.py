@@ -29,6 +29,16 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def table_files(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and time of every file of a table, sorted."""
+    fs, hpath = _fs(spark, path)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
+
+
 def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Sub-folders of ``path`` whose names start with ``prefix``, sorted by name."""
     fs, hpath = _fs(spark, path)

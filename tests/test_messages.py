@@ -233,3 +233,10 @@ def test_stateless_stream_transform(spark, mid_dir, scratch):
     query.stop()
     got = spark.read.parquet(scratch + "/sink")
     assert_same_rows(got, duck(mid_dir), M.DECODE_MESSAGES_SQL)
+
+
+def test_replaced_table_is_read_whole(spark, small_dir, mid_dir, scratch):
+    target = os.path.join(scratch, "stream_messages.parquet")
+    for folder in (small_dir, mid_dir, mid_dir):
+        spark.read.parquet(os.path.join(folder, "stream_messages.parquet")).write.mode("overwrite").parquet(target)
+        assert_same_rows(J.run_decode_messages(spark, scratch), duck(folder), M.DECODE_MESSAGES_SQL)

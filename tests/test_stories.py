@@ -132,3 +132,12 @@ def test_tagger_equals_python_rule(spark, mid_dir):
         got = [(f.target.name, [(e.name, [(s.start, s.end, s.text) for s in e.spans])
                                 for e in f.annotationSets[0].frameElements]) for f in row.frames]
         assert got == _tag_in_python(row.sentence)
+
+
+def test_event_mentions_in_reading_order(spark):
+    # An invented story.
+    story = "Bomb killed two people near police. Officials saw a knife. The KILLED people, people."
+    stories = spark.createDataFrame([("a", story), ("b", "Nothing happened.")], "doc_id string, story string")
+    rows = [tuple(r) for r in S.event_mentions(stories).orderBy("doc_id", "sent_no", "span_no").collect()]
+    assert rows == [("a", 1, 1, "Weapon", "Bomb"), ("a", 1, 2, "Victim", "people"), ("a", 1, 3, "Victim", "police"),
+                    ("a", 2, 1, "Weapon", "knife"), ("a", 3, 1, "Victim", "people"), ("a", 3, 2, "Victim", "people")]
