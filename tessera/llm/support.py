@@ -69,7 +69,12 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: in
     The rows with the smallest id hashes are taken, so the sample does not depend on how
     the tables are partitioned.  ``docs`` may be the table that holds the labels, too."""
     rows = labels.select(F.col(doc_id).alias("id"), F.col(label).alias("label")).dropna()
-    drawn = first_n_per_group(rows, "label", [F.xxhash64("id"), F.col("id")], per_label)
+    # Only the lowest hashes are ranked, several times as many as are drawn, however large
+    # a label is; with so few rows of a label that this may fall short, all of them are.
+    counts = rows.groupBy("label").count()
+    place = F.xxhash64("id") / F.lit(2.0 ** 64) + 0.5
+    low = rows.join(counts, "label").where(place * F.col("count") <= 4 * per_label + 100)
+    drawn = first_n_per_group(low, "label", [F.xxhash64("id"), F.col("id")], per_label)
     wanted = drawn.select("id", "label").distinct()
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     # The drawn ids are bounded by per_label; repeated document rows are cut by the limit.
