@@ -1,15 +1,19 @@
 """Toxicity by compression distance.
 
-One zstandard dictionary is trained on ordinary text and one on what toxic texts say more
-often.  Every window of a text is compressed with the ordinary dictionary and with both
-together; the bytes that the toxic one saves are the window's distance.
+Texts are written as the beginnings of their words, since insults are inflected.  One
+zstandard dictionary is trained on ordinary texts and one on the beginnings that toxic texts
+hold more often.  Every window of a text is compressed with the ordinary dictionary and with
+both together; the bytes that the toxic one saves, against the length of the text, are the
+text's distance.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -21,9 +25,11 @@ from pyspark.sql import functions as F
 
 from tessera.llm.support import Threshold, labelled_texts, share_of_ones, text_function
 
-WINDOW, PART = 48, 24  # bytes of a window, and of the parts in which it is looked at closely
-WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-FAST, EXACT = (zstandard.STRATEGY_GREEDY, 4), (zstandard.STRATEGY_BTOPT, 3)
+WINDOW = 24  # bytes
+BEGINNING = 6  # bytes of a word's beginning with the blank before it: the shortest match looked for
+GAP = b"\0"  # stands between beginnings, so that nothing else in the toxic dictionary matches text
+STEADY = 300  # bytes added to a text's length, so that one word in a short text counts less
+WORD = re.compile(rb"([^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]{1,5})[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*")
 
 
 class ToxicityModel(NamedTuple):
@@ -32,8 +38,14 @@ class ToxicityModel(NamedTuple):
     threshold: Threshold
 
 
-def lowered(text: str) -> bytes:
-    return text.lower().encode("utf-8", "surrogatepass")
+def word_starts(text: str) -> list[bytes]:
+    """The first bytes of every word, in lower case."""
+    return WORD.findall(text.lower().encode("utf-8", "surrogatepass"))
+
+
+def shortened(text: str) -> bytes:
+    """A text as the beginnings of all its words, each after a blank."""
+    return b"".join(b" " + start for start in word_starts(text))
 
 
 def windows(data: bytes, size: int) -> Iterator[bytes]:
@@ -48,14 +60,14 @@ def windows(data: bytes, size: int) -> Iterator[bytes]:
         start = end
 
 
-def _length_function(content: bytes, strategy: int, shortest: int) -> Callable[[bytes], int]:
+def _length_function(content: bytes) -> Callable[[bytes], int]:
     """Compressed length of a window, given ``content`` as the dictionary.
 
     The window is written twice: the second copy costs next to nothing, and without it short
     text would often be stored as it is, whatever the dictionary holds."""
     settings = zstandard.ZstdCompressionParameters.from_level(
-        6, source_size=2 * WINDOW, dict_size=len(content), strategy=strategy, min_match=shortest,
-        write_checksum=False, write_content_size=False, write_dict_id=False)
+        6, source_size=2 * WINDOW, dict_size=len(content), strategy=zstandard.STRATEGY_GREEDY,
+        min_match=BEGINNING, write_checksum=False, write_content_size=False, write_dict_id=False)
     known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     known.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=known, compression_params=settings).compress
@@ -63,20 +75,15 @@ def _length_function(content: bytes, strategy: int, shortest: int) -> Callable[[
 
 
 def distance_function(ordinary: bytes, toxic: bytes) -> Callable[[str], float]:
-    """The largest number of bytes that the toxic dictionary saves in a window of a text.
+    """The bytes that the toxic dictionary saves in all windows of a text, per byte of it.
 
-    All windows are compressed with a fast search; those that save anything are compressed
-    again in parts with an optimal one, whose result counts.  The toxic dictionary stands
-    next to the window, where references are shortest; blanks take its place in the other."""
-    contents = ordinary + b" " * len(toxic), ordinary + toxic
-    fast, exact = ([_length_function(content, *how) for content in contents] for how in (FAST, EXACT))
+    The toxic dictionary stands next to the window, where references are shortest; gaps
+    take its place in the other."""
+    without, along = _length_function(ordinary + GAP * len(toxic)), _length_function(ordinary + toxic)
 
     def distance(text: str) -> float:
-        most = 0
-        for window in windows(lowered(text), WINDOW):
-            if fast[1](window) < fast[0](window):
-                most = max(most, *(exact[0](part) - exact[1](part) for part in windows(window, PART)))
-        return float(most)
+        data = shortened(text)
+        return sum(max(0, without(window) - along(window)) for window in windows(data, WINDOW)) / (len(data) + STEADY)
 
     return distance
 
@@ -89,23 +96,74 @@ def _trained(samples: list[bytes], size: int) -> bytes:
         return b" ".join(dict.fromkeys(samples))[:size]
 
 
-def characteristic_words(toxic: Counter, n_toxic: int, other: Counter, n_other: int,
-                         share: float = 0.25) -> list[bytes]:
-    """Words that toxic texts hold more often than others do, strongest last.
-
-    Strength is the log-likelihood ratio of the word's document counts; words with at least
-    ``share`` of the greatest strength are taken."""
-    def strength(word: bytes) -> float:
-        inside, outside = toxic[word], other[word]
-        expected = (inside + outside) * n_toxic / (n_toxic + n_other)
-        if inside <= expected:
+def without_copies(rows: list[tuple[bool, str]]) -> list[tuple[bool, str]]:
+    """``rows`` (label, text) without near copies of earlier ones.
+
+    A copied text would make all its words look characteristic.  Two texts are copies if they
+    share half of the 16 lowest hashes of their word triples."""
+    holders, kept = defaultdict(list), []
+    for row in rows:
+        words = word_starts(row[1])
+        lowest = heapq.nsmallest(16, {zlib.crc32(b" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2))})
+        shared = Counter(holder for value in lowest for holder in holders.get(value, ()))
+        if 2 * max(shared.values(), default=0) < len(lowest):
+            for value in lowest:
+                holders[value].append(len(kept))
+            kept.append(row)
+    return kept
+
+
+def beginnings(text: str) -> Counter:
+    """How often words of a text begin in each way, up to three times.
+
+    A beginning is a blank and the word's first bytes; a short word has a blank behind it."""
+    words = (word for word in word_starts(text) if len(word) > 2)
+    return Counter({start: min(times, 3) for start, times
+                    in Counter((b" " + word + b" ")[:BEGINNING] for word in words).items()})
+
+
+def characteristic_beginnings(toxic: list[str], other: list[str]) -> list[bytes]:
+    """Word beginnings that toxic texts hold more often than others do, strongest last.
+
+    Insults are inflected, so their beginnings tell more than whole words.  Strength is the
+    log-likelihood ratio of the counts; it must exceed what chance gives the strongest of so
+    many candidates.  A candidate is in at least three toxic texts and at least five times as
+    frequent there, which common words are not."""
+    inside, texts, outside = Counter(), Counter(), Counter()
+    for text in toxic:
+        found = beginnings(text)
+        inside.update(found)
+        texts.update(found.keys())
+    for text in other:
+        outside.update(beginnings(text))
+    candidates = [start for start, number in texts.items() if number >= 3]
+    share = len(toxic) / max(1, len(toxic) + len(other))
+
+    def strength(start: bytes) -> float:
+        here, there = inside[start], outside[start]
+        expected = (here + there) * share
+        if here * (1 - share) < 5 * there * share:
             return 0.0
-        rest = outside * math.log(outside / (inside + outside - expected)) if outside else 0.0
-        return 2 * (inside * math.log(inside / expected) + rest)
-
-    strengths = {word: strength(word) for word in toxic}
-    least = share * max(strengths.values(), default=0.0)
-    return sorted((w for w, s in strengths.items() if s > 0 and s >= least), key=lambda w: (strengths[w], w))
+        rest = there * math.log(there / (here + there - expected)) if there else 0.0
+        return 2 * (here * math.log(here / expected) + rest)
+
+    strengths = {start: strength(start) for start in candidates}
+    least = 2 * math.log(max(2, len(candidates)))
+    return sorted((start for start in candidates if strengths[start] >= least), key=lambda s: (strengths[s], s))
+
+
+def train_dictionaries(toxic_texts: list[str], other_texts: list[str], size: int) -> tuple[bytes, bytes]:
+    """The ordinary and the toxic dictionary; the latter is empty if nothing marks toxic texts."""
+    ordinary = _trained([window for content in other_texts for window in windows(shortened(content), WINDOW)], size)
+    starts = characteristic_beginnings(toxic_texts, other_texts)
+    known, telling = set(starts), []
+    for content in toxic_texts:
+        telling += [GAP + start + GAP for start in beginnings(content).elements() if start in known]
+    for start in starts:  # ordinary texts hold some of them now and then
+        ordinary = ordinary.replace(start, GAP * len(start))
+    # The last bytes of a dictionary are never referred to.
+    toxic = _trained(telling, size // 4) + GAP + GAP.join(starts)[-size:] + GAP * 9 if starts else b""
+    return ordinary, toxic
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str = "doc_id",
@@ -117,23 +175,11 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     The dictionaries are trained on four fifths of it and the threshold is set on the rest.
     Without toxic texts no window ever saves a byte."""
     sample = labelled_texts(docs, labels, label, per_label, doc_id, text).where(F.length("text") <= longest)
-    rows = sorted((row.label == 1, row.text) for row in sample.collect())
+    rows = without_copies(sorted((row.label == 1, row.text) for row in sample.collect()))
     spare = np.random.default_rng(1).permutation(len(rows)) % 5 == 0
     used = [row for row, left_out in zip(rows, spare) if not left_out]
-    counts = {True: Counter(), False: Counter()}
-    for is_toxic, content in used:
-        counts[is_toxic].update(set(WORD.findall(lowered(content))))
-    sizes = Counter(is_toxic for is_toxic, _ in used)
-    words = characteristic_words(counts[True], sizes[True], counts[False], max(1, sizes[False]))
-    plain = [window for is_toxic, content in used if not is_toxic for window in windows(lowered(content), WINDOW)]
-    ordinary = _trained(plain, size)
-    chosen, telling = set(words), []
-    for is_toxic, content in used:
-        if is_toxic:
-            found = [w for w in WORD.findall(lowered(content)) if w in chosen]
-            telling += [b" " + word + b" " for word in found]
-    # The last bytes of a dictionary are never referred to.
-    toxic = _trained(telling, size // 4) + b" " + b" ".join(words)[-size:] + b" " * 9 if words else b""
+    toxic_texts, other_texts = ([content for is_toxic, content in used if is_toxic == wanted] for wanted in (True, False))
+    ordinary, toxic = train_dictionaries(toxic_texts, other_texts, size)
     distance = distance_function(ordinary, toxic)
     held = [row for row, left_out in zip(rows, spare) if left_out]
     margins = np.array([distance(content) for _, content in held])

@@ -16,7 +16,7 @@ from tessera.llm.packing import closest_fill, pack_documents
 from tessera.llm.private import find_private_data, fit_private_data_model, pattern_spans, redact_private_data
 from tessera.llm.quality import fit_quality_model, quality_score
 from tessera.llm.simhash import drop_near_duplicates, fingerprint_links, simhash_groups, text_fingerprint
-from tessera.llm.toxicity import fit_toxicity_model, toxicity_score
+from tessera.llm.toxicity import characteristic_beginnings, fit_toxicity_model, toxicity_score, without_copies
 
 DOCS = "doc_id bigint, text string, lang string, label int"
 ENGLISH = "the house and the garden with this that have been there which would their".split()
@@ -136,6 +136,17 @@ def test_scores_separate_classes(spark, fit, score):
     assert frame.select(score(unlabelled)).distinct().count() == 1
 
 
+def test_toxicity_beginnings():
+    # Invented insults with changing endings; one toxic text is copied many times.
+    toxic = [words(ENGLISH + ["blockheaded", "blockheads", "blockheadish"], 80, i) for i in range(60)]
+    plain = [words(ENGLISH, 80, 1000 + i) for i in range(200)]
+    copies = ["zebra quagga " + words(ENGLISH, 80, 5000)] * 40
+    kept = without_copies([(True, text) for text in toxic + copies] + [(False, text) for text in plain])
+    assert len(kept) == 261
+    found = characteristic_beginnings([t for is_toxic, t in kept if is_toxic], [t for is_toxic, t in kept if not is_toxic])
+    assert found == [b" block"]
+
+
 def slow_patterns(text):
     def luhn(d):
         return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(d[::-1])) % 10 == 0
