@@ -61,18 +61,36 @@ ATTACK_WORDS = ["killed", "kills", "massacre", "bomb", "bombing", "bomber", "beh
 PERSON_WORDS = ["people", "residents", "villagers", "civilians", "police", "officials", "forces"]
 
 
+# Strict JSON with strings and numbers of any length.
+STORY_JSON = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1),
+              "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+NOT_TEXT = ["double", "boolean", "array<string>", "map<string,string>"]
+
+
 def parse_story_files(story_files: DataFrame) -> DataFrame:
     """One row per file with the story fields and ``reason``: null when usable,
     'invalid_json' when the content is not one JSON object, 'no_story' when it has
-    no string STORY.  Each document is parsed once, into a variant column."""
-    parsed = computed(story_files, "_v", F.try_parse_json("content"))
-    v = F.col("_v")
-    story_type = F.schema_of_variant(F.variant_get(v, "$.STORY", "variant"))
-    reason = (F.when(v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), "invalid_json")
-               .when(story_type.isNull() | (story_type != "STRING"), "no_story"))
+    no string STORY.  The last of repeated keys counts.
+
+    The document is parsed once, as the first of two array elements: text behind the
+    object makes the array invalid, and a second object makes it longer."""
+    fields = "array<struct<STORY string, URL string, TITLE string, SITE string, LANG string, last boolean>>"
+    parsed = computed(story_files, "_d", F.from_json(
+        F.concat(F.lit("["), "content", F.lit(',{"last":true}]')), fields, STORY_JSON))
+    document, last = F.get("_d", 0), F.get("_d", 1)
+    story = document["STORY"]
+    # Numbers, truth values, lists and objects are read as their JSON text, so a story
+    # that looks like one is read again as each of these types.
+    other_type = F.lit(False)
+    for kind in NOT_TEXT:
+        other_type |= F.from_json("content", f"STORY {kind}", STORY_JSON)["STORY"].isNotNull()
+    invalid = document.isNull() | (F.size("_d") != 2) | ~F.coalesce(last["last"], F.lit(False))
+    reason = (F.when(invalid, "invalid_json")
+               .when(story.isNull(), "no_story")
+               .when(story.rlike(r"\A(?:[-0-9\[{]|true\z|false\z)") & other_type, "no_story"))
 
     def field(name: str) -> Column:
-        return F.try_variant_get(v, f"$.{name}", "string")
+        return F.when(~invalid, document[name])
 
     return parsed.select(
         F.regexp_replace("file_name", r"\.txt\z", "").alias("doc_id"),

@@ -45,6 +45,32 @@ def test_parse_quarantines_bad_files(spark):
     assert parsed["f.txt"][1] == "invalid_json"
 
 
+def test_story_documents_of_any_length_and_shape(spark):
+    # Made-up documents, some of them broken on purpose.
+    documents = {
+        "long": ('{"STORY":"' + "word " * 8_000_000 + '"}', None),
+        "trailing": ('{"STORY":"a"} xyz', "invalid_json"),
+        "two": ('{"STORY":"a"}{"STORY":"b"}', "invalid_json"),
+        "listed": ('{"STORY":"a"},{"STORY":"b"}', "invalid_json"),
+        "closed": ('{"STORY":"a"}] [', "invalid_json"),
+        "repeated": ('{"STORY":"a","STORY":"b"}', None),
+        "array": ('[{"STORY":"a"}]', "invalid_json"),
+        "text": ('"STORY"', "invalid_json"), "null": ("null", "invalid_json"),
+        "empty": ("", "invalid_json"), "missing": (None, "invalid_json"),
+        "number": ('{"STORY":12}', "no_story"), "truth": ('{"STORY":true}', "no_story"),
+        "list": ('{"STORY":["a"]}', "no_story"), "object": ('{"STORY":{"a":1}}', "no_story"),
+        "digits": ('{"STORY":"12 people"}', None), "bracket": ('{"STORY":"[AP] News"}', None),
+        "no_story": ('{"URL":"a"}', "no_story"), "spaced": (' \n{"STORY":"a"}\n', None),
+    }
+    files = spark.createDataFrame([(name, content) for name, (content, _) in documents.items()],
+                                  "file_name string, content string")
+    parsed = {r.file_name: r for r in S.parse_story_files(files).select(
+        "file_name", "reason", F.length("story").alias("n"), F.left("story", F.lit(9)).alias("start")).collect()}
+    assert {name: row.reason for name, row in parsed.items()} == {n: reason for n, (_, reason) in documents.items()}
+    assert parsed["long"].n == 40_000_000
+    assert parsed["repeated"].start == "b"
+
+
 def test_sentence_split_example(spark):
     stories = spark.createDataFrame([("d", "Dr. Lee left. It rained. café")], "doc_id string, story string")
     got = [(r.sent_no, r.sentence) for r in S.story_sentences(stories).orderBy("sent_no").collect()]
