@@ -198,8 +198,6 @@ def label_words(model: PrivateDataModel, words: Words) -> np.ndarray:
 def private_spans(model: PrivateDataModel, text: str) -> list[Span]:
     """Pattern matches and the words that the field labels, by start and then by kind."""
     base = pattern_spans(text)
-    if not base:
-        return base  # no certain label, so nothing to carry to other words
     words = _words(text, base)
     added = []
     if (words.labels == OTHER).any():

@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 
 from tessera.llm.language import drop_unidentified, fit_language_model, identify_language
 from tessera.llm.packing import closest_fill, pack_documents
-from tessera.llm.private import find_private_data, fit_private_data_model, pattern_spans, redact_private_data
+from tessera.llm.private import (find_private_data, fit_private_data_model, pattern_spans, private_spans,
+                                 redact_private_data)
 from tessera.llm.quality import fit_quality_model, quality_score
 from tessera.llm.simhash import drop_near_duplicates, fingerprint_links, simhash_groups, text_fingerprint
 from tessera.llm.toxicity import characteristic_beginnings, fit_toxicity_model, toxicity_score, without_copies
@@ -183,6 +184,16 @@ def test_field_finds_repeated_number_without_prefix(spark):
     assert (redacted[91], redacted[93]) == (None, "no digits")
 
 
+def test_field_reads_texts_without_pattern_matches(spark):
+    # All numbers and addresses are invented.
+    filler = [(i, f"Call +1 555-01{i:02} 77 or +1 (555) 010-{1000 + i}, item 12 of 40.") for i in range(80)]
+    texts = ["Ring 010-1234 before 12 today.", "Ring 010-1234 before 12 today. Or write to a@mail.example now."]
+    frame = spark.createDataFrame(filler + [(90 + i, text) for i, text in enumerate(texts)], "doc_id bigint, text string")
+    model = fit_private_data_model(frame)
+    alone, beside = ([(s.start, s.end) for s in private_spans(model, text) if not s.base] for text in texts)
+    assert alone == beside == [(5, 13)]
+
+
 def test_closest_fill_matches_every_choice():
     generator = random.Random(1)
     for _ in range(200):
