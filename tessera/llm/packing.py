@@ -56,14 +56,22 @@ class WordTokenizer:
     """Token ids of texts, as little-endian 32-bit integers, put together from their words.
 
     For tokenizers that normalise, split by one pattern that drops white space, and then
-    merge the bytes of each piece: the ids of a text are those of its pieces in turn."""
+    merge the bytes of each piece: the ids of a text are those of its pieces in turn.  Added
+    tokens, such as <|endoftext|>, are found in the text as it is and keep their own ids."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            split, to_bytes = json.load(file)["pre_tokenizer"]["pretokenizers"]
+            settings = json.load(file)
+        split, to_bytes = settings["pre_tokenizer"]["pretokenizers"]
         if (split["behavior"], split["invert"], to_bytes["type"]) != ("Removed", True, "ByteLevel"):
             raise ValueError(f"{path}: not a tokenizer that drops white space")
-        whole = Tokenizer.from_file(path)
+        self.whole = whole = Tokenizer.from_file(path)
+        added = settings.get("added_tokens") or []
+        # Whether these stand in a text depends on more than their characters.
+        self.all_by_library = any(token["normalized"] or token["single_word"] for token in added)
+        self.added = {token["content"]: array("I", [token["id"]]).tobytes() for token in added}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.find_added = regex.compile("|".join(map(regex.escape, longest_first)) or r"(?!)").finditer
         self.normalize = whole.normalizer.normalize_str
         self.pieces_of = regex.compile(split["pattern"]["Regex"]).findall
         self.to_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
@@ -93,6 +101,16 @@ class WordTokenizer:
         return b"".join(map(self.pieces, self.pieces_of(self.normalize(word))))
 
     def encode(self, text: str) -> bytes:
+        if self.all_by_library:
+            return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
+        parts, start = [], 0
+        for match in self.find_added(text):
+            parts += [self.encode_plain(text[start:match.start()]), self.added[match[0]]]
+            start = match.end()
+        return b"".join([*parts, self.encode_plain(text[start:])]) if parts else self.encode_plain(text)
+
+    def encode_plain(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         parts, start = [], 0
         while start < len(text):
             end = start + SLICE

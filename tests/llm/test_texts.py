@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tessera.llm.language import drop_unidentified, fit_language_model, identify_language
-from tessera.llm.packing import closest_fill, pack_documents
+from tessera.llm.packing import WordTokenizer, closest_fill, pack_documents
 from tessera.llm.private import (find_private_data, fit_private_data_model, pattern_spans, private_spans,
                                  redact_private_data)
 from tessera.llm.quality import fit_quality_model, quality_score
@@ -207,10 +207,25 @@ def test_closest_fill_matches_every_choice():
         assert sum(length * k for length, k in taken.items()) == max(s for s in sums if s <= capacity)
 
 
+def test_added_tokens_keep_their_ids(scratch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, ours = Tokenizer.from_file(path), WordTokenizer(path)
+    assert np.frombuffer(ours.encode("a <|endoftext|> b"), "<u4").tolist() == [320, 49407, 321]
+    generator = random.Random(4)
+    pieces = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endof", "text|>", "<", "e", "\u0301", " ", "\n", "Été", "it's", "7"]
+    texts = ["".join(generator.choices(pieces, k=generator.randint(1, 9))) for _ in range(3000)]
+    for text in texts:
+        assert np.frombuffer(ours.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+    library.add_tokens([AddedToken("Été", normalized=True), AddedToken("text", single_word=True)])
+    library.save(os.path.join(scratch, "more.json"))
+    ours = WordTokenizer(os.path.join(scratch, "more.json"))
+    for text in texts[:300]:
+        assert np.frombuffer(ours.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     odd = ["It's İstanbul, ΣΑΣ!! e\u0301 a\u00a0b\tc\x1cd <|endoftext|> 12½ can't", None, "", "  \n ", "a" * 3000,
            words(FRENCH, 900, 1), words(ENGLISH, 30, 2), words(ENGLISH, 30, 2), "Été, naïve... œuvre? ﬁn 日本語"]
     frame = spark.createDataFrame(list(enumerate(odd)), "doc_id bigint, text string").coalesce(1)
