@@ -1,17 +1,17 @@
 """Toxicity by compression distance.
 
-Texts are written as the beginnings of their words, since insults are inflected.  One
-zstandard dictionary is trained on ordinary texts and one on the beginnings that toxic texts
-hold more often.  Every window of a text is compressed with the ordinary dictionary and with
-both together; the bytes that the toxic one saves, against the length of the text, are the
-text's distance.
+One zstandard dictionary is trained on ordinary texts and one on the short pieces of words that
+toxic texts hold more often; pieces, since insults are inflected, and since some scripts put no
+blanks between words.  Every window of a whole text is compressed with the ordinary dictionary
+and with both together; the bytes that the toxic one saves, against the length of the text, are
+the text's distance.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-import re
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from tessera.llm.support import Threshold, labelled_texts, share_of_ones, text_function
 
 WINDOW = 24  # bytes
-BEGINNING = 6  # bytes of a word's beginning with the blank before it: the shortest match looked for
-GAP = b"\0"  # stands between beginnings, so that nothing else in the toxic dictionary matches text
+PIECE = 6  # bytes of a piece of a word, blanks around the word included: the shortest match looked for
+NEAR = 12  # bytes within which only the strongest piece of a word is taken
+GAP = b"\0"  # stands between pieces, so that nothing else in the toxic dictionary matches text
 STEADY = 300  # bytes added to a text's length, so that one word in a short text counts less
-WORD = re.compile(rb"([^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]{1,5})[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*")
 
 
 class ToxicityModel(NamedTuple):
@@ -38,26 +38,55 @@ class ToxicityModel(NamedTuple):
     threshold: Threshold
 
 
-def word_starts(text: str) -> list[bytes]:
-    """The first bytes of every word, in lower case."""
-    return WORD.findall(text.lower().encode("utf-8", "surrogatepass"))
+class Letters(dict):
+    """Code points to what stands for them, in characters of one byte each.
 
+    A letter of an alphabet is one byte, so a piece holds as many letters in each of them; an
+    ideogram or syllable is three, so two of them are a piece.  All else is a blank."""
 
-def shortened(text: str) -> bytes:
-    """A text as the beginnings of all its words, each after a blank."""
-    return b"".join(b" " + start for start in word_starts(text))
+    def __missing__(self, code: int) -> str:
+        letter = chr(code)
+        if unicodedata.category(letter)[0] not in "LMN":
+            letter = " "
+        elif code >= 0x2E80:
+            letter = letter.encode().decode("latin-1")
+        elif code >= 0x80:
+            letter = chr(code & 0x7F | 0x80)
+        self[code] = letter
+        return letter
+
+
+LETTERS = Letters()
+LATIN = "".join(map(LETTERS.__getitem__, range(256))).encode("latin-1")
+
+
+def words_of(text: str) -> list[bytes]:
+    """All words of a text, whole and in lower case."""
+    text = text.lower()
+    try:
+        return text.encode("latin-1").translate(LATIN).split(b" ")
+    except UnicodeEncodeError:
+        return text.translate(LETTERS).encode("latin-1").split(b" ")
+
+
+def written(text: str) -> bytes:
+    """A whole text as its words, each after a blank."""
+    return b"".join(b" " + word for word in words_of(text) if word)
 
 
 def windows(data: bytes, size: int) -> Iterator[bytes]:
-    """All of ``data`` in windows of at most ``size`` bytes that end at blanks where they can."""
+    """All of ``data`` in windows of at most ``size`` bytes that end at blanks where they can.
+
+    Where they cannot, the next window begins early enough to hold every piece that the end
+    cuts, but none that was whole."""
     start = 0
-    while start < len(data):
-        end = start + size
-        if end < len(data):
-            blank = data.rfind(b" ", start + 1, end)
-            end = blank if blank > start else end
+    while start + size < len(data):
+        blank = data.rfind(b" ", start + 1, start + size)
+        end = blank if blank > start else start + size
         yield data[start:end]
-        start = end
+        start = end if blank > start else end - PIECE + 1
+    if data:
+        yield data[start:]
 
 
 def _length_function(content: bytes) -> Callable[[bytes], int]:
@@ -67,7 +96,7 @@ def _length_function(content: bytes) -> Callable[[bytes], int]:
     text would often be stored as it is, whatever the dictionary holds."""
     settings = zstandard.ZstdCompressionParameters.from_level(
         6, source_size=2 * WINDOW, dict_size=len(content), strategy=zstandard.STRATEGY_GREEDY,
-        min_match=BEGINNING, write_checksum=False, write_content_size=False, write_dict_id=False)
+        min_match=PIECE, write_checksum=False, write_content_size=False, write_dict_id=False)
     known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     known.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=known, compression_params=settings).compress
@@ -82,7 +111,7 @@ def distance_function(ordinary: bytes, toxic: bytes) -> Callable[[str], float]:
     without, along = _length_function(ordinary + GAP * len(toxic)), _length_function(ordinary + toxic)
 
     def distance(text: str) -> float:
-        data = shortened(text)
+        data = written(text)
         return sum(max(0, without(window) - along(window)) for window in windows(data, WINDOW)) / (len(data) + STEADY)
 
     return distance
@@ -103,7 +132,7 @@ def without_copies(rows: list[tuple[bool, str]]) -> list[tuple[bool, str]]:
     share half of the 16 lowest hashes of their word triples."""
     holders, kept = defaultdict(list), []
     for row in rows:
-        words = word_starts(row[1])
+        words = [word for word in words_of(row[1]) if word]
         lowest = heapq.nsmallest(16, {zlib.crc32(b" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2))})
         shared = Counter(holder for value in lowest for holder in holders.get(value, ()))
         if 2 * max(shared.values(), default=0) < len(lowest):
@@ -113,56 +142,78 @@ def without_copies(rows: list[tuple[bool, str]]) -> list[tuple[bool, str]]:
     return kept
 
 
-def beginnings(text: str) -> Counter:
-    """How often words of a text begin in each way, up to three times.
+def word_pieces(word: bytes) -> list[bytes]:
+    """Every piece of a word with a blank on either side, from left to right."""
+    spaced = b" " + word + b" "
+    return [spaced[i:i + PIECE] for i in range(max(1, len(spaced) - PIECE + 1))]
+
 
-    A beginning is a blank and the word's first bytes; a short word has a blank behind it."""
-    words = (word for word in word_starts(text) if len(word) > 2)
-    return Counter({start: min(times, 3) for start, times
-                    in Counter((b" " + word + b" ")[:BEGINNING] for word in words).items()})
+def pieces(text: str) -> Counter:
+    """How often a text holds each piece of its words, up to three times."""
+    found = Counter()
+    for word, times in Counter(words_of(text)).items():
+        if len(word) > 2:
+            for piece in word_pieces(word):
+                found[piece] += times
+    return Counter({piece: min(times, 3) for piece, times in found.items()})
 
 
-def characteristic_beginnings(toxic: list[str], other: list[str]) -> list[bytes]:
-    """Word beginnings that toxic texts hold more often than others do, strongest last.
+def characteristic_pieces(toxic: list[str], other: list[str]) -> list[bytes]:
+    """Pieces of words that toxic texts hold more often than others do, strongest last.
 
-    Insults are inflected, so their beginnings tell more than whole words.  Strength is the
-    log-likelihood ratio of the counts; it must exceed what chance gives the strongest of so
-    many candidates.  A candidate is in at least three toxic texts and at least five times as
-    frequent there, which common words are not."""
+    Strength is the log-likelihood ratio of the counts; it must exceed what chance gives the
+    strongest of so many candidates.  A candidate is in at least three toxic texts and at least
+    five times as frequent there, which common words are not.  Of pieces near each other in a
+    word the strongest is taken, and the first of equals: the common beginning of an inflected
+    insult, or a later piece if harmless words begin in the same way."""
     inside, texts, outside = Counter(), Counter(), Counter()
     for text in toxic:
-        found = beginnings(text)
+        found = pieces(text)
         inside.update(found)
         texts.update(found.keys())
+    candidates = {piece for piece, number in texts.items() if number >= 3}
     for text in other:
-        outside.update(beginnings(text))
-    candidates = [start for start, number in texts.items() if number >= 3]
+        outside.update({piece: times for piece, times in pieces(text).items() if piece in candidates})
     share = len(toxic) / max(1, len(toxic) + len(other))
 
-    def strength(start: bytes) -> float:
-        here, there = inside[start], outside[start]
+    def strength(piece: bytes) -> float:
+        here, there = inside[piece], outside[piece]
         expected = (here + there) * share
         if here * (1 - share) < 5 * there * share:
             return 0.0
         rest = there * math.log(there / (here + there - expected)) if there else 0.0
         return 2 * (here * math.log(here / expected) + rest)
 
-    strengths = {start: strength(start) for start in candidates}
     least = 2 * math.log(max(2, len(candidates)))
-    return sorted((start for start in candidates if strengths[start] >= least), key=lambda s: (strengths[s], s))
+    strengths = {piece: value for piece in candidates if (value := strength(piece)) >= least}
+    taken = set()
+    for word in {word for text in toxic for word in words_of(text) if len(word) > 2}:
+        found = word_pieces(word)
+        values = [strengths.get(piece, 0.0) for piece in found]
+        taken.update(piece for i, piece in enumerate(found) if values[i] > max(values[max(0, i - NEAR):i], default=0.0)
+                     and values[i] >= max(values[i:i + NEAR + 1]))
+    return sorted(taken, key=lambda piece: (strengths[piece], piece))
 
 
 def train_dictionaries(toxic_texts: list[str], other_texts: list[str], size: int) -> tuple[bytes, bytes]:
     """The ordinary and the toxic dictionary; the latter is empty if nothing marks toxic texts."""
-    ordinary = _trained([window for content in other_texts for window in windows(shortened(content), WINDOW)], size)
-    starts = characteristic_beginnings(toxic_texts, other_texts)
-    known, telling = set(starts), []
+    ordinary = _trained([window for content in other_texts for window in windows(written(content), WINDOW)], size)
+    telling_pieces = characteristic_pieces(toxic_texts, other_texts)
+    known, telling = set(telling_pieces), []
     for content in toxic_texts:
-        telling += [GAP + start + GAP for start in beginnings(content).elements() if start in known]
-    for start in starts:  # ordinary texts hold some of them now and then
-        ordinary = ordinary.replace(start, GAP * len(start))
+        telling += [GAP + piece + GAP for piece in pieces(content).elements() if piece in known]
+    # Ordinary texts hold some of them now and then.  What overlaps their beginning in a word goes,
+    # too: a match of it would run into the piece and hide it.
+    hiding = set(telling_pieces)
+    for word in {word for content in toxic_texts for word in words_of(content)}:
+        found = word_pieces(word)
+        for i, piece in enumerate(found):
+            if piece in known:
+                hiding.update(found[max(0, i - PIECE + 1):i])
+    for piece in sorted(hiding):
+        ordinary = ordinary.replace(piece, GAP * len(piece))
     # The last bytes of a dictionary are never referred to.
-    toxic = _trained(telling, size // 4) + GAP + GAP.join(starts)[-size:] + GAP * 9 if starts else b""
+    toxic = _trained(telling, size // 4) + GAP + GAP.join(telling_pieces)[-size:] + GAP * 9 if telling_pieces else b""
     return ordinary, toxic
 
 

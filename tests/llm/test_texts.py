@@ -17,7 +17,8 @@ from tessera.llm.private import (find_private_data, fit_private_data_model, patt
                                  redact_private_data)
 from tessera.llm.quality import fit_quality_model, quality_score
 from tessera.llm.simhash import drop_near_duplicates, fingerprint_links, simhash_groups, text_fingerprint
-from tessera.llm.toxicity import characteristic_beginnings, fit_toxicity_model, toxicity_score, without_copies
+from tessera.llm.toxicity import (characteristic_pieces, distance_function, fit_toxicity_model, toxicity_score,
+                                  train_dictionaries, without_copies)
 
 DOCS = "doc_id bigint, text string, lang string, label int"
 ENGLISH = "the house and the garden with this that have been there which would their".split()
@@ -144,10 +145,30 @@ def test_toxicity_beginnings():
     copies = ["zebra quagga " + words(ENGLISH, 80, 5000)] * 40
     kept = without_copies([(True, text) for text in toxic + copies] + [(False, text) for text in plain])
     assert len(kept) == 261
-    found = characteristic_beginnings([t for is_toxic, t in kept if is_toxic], [t for is_toxic, t in kept if not is_toxic])
+    found = characteristic_pieces([t for is_toxic, t in kept if is_toxic], [t for is_toxic, t in kept if not is_toxic])
     assert found == [b" block"]
 
 
+@pytest.mark.parametrize("letters, insult, blank", [
+    ("的一是在不了有和人这中大为上个国我以要他", "傻瓜", ""), ("กขคงจฉชซญดตถทนบปผมยร", "ฟฬฟฮฬฟฮ", ""),
+    ("абвгдежзиклмнопрстуя", "негодяйский", " "), ("abcdefghijklmnoprstu", "disgusting", " ")])
+def test_toxicity_reads_whole_words(letters, insult, blank):
+    # Invented texts: random letters, with an insult deep in the text if toxic.  Harmless texts
+    # hold words that begin like it.
+    generator = random.Random(6)
+    harmless = {"негодяйский": "негодование", "disgusting": "disguise"}.get(insult, letters[:2])
+
+    def text(added):
+        parts = ["".join(generator.choices(letters, k=generator.randint(3, 8))) for _ in range(40)]
+        for _ in range(4):
+            parts.insert(generator.randint(10, 40), added)
+        return blank.join(parts)
+
+    ordinary, toxic = train_dictionaries([text(insult) for _ in range(60)], [text(harmless) for _ in range(200)], 4096)
+    distance = distance_function(ordinary, toxic)
+    assert min(distance(text(insult)) for _ in range(40)) > max(distance(text(harmless)) for _ in range(40))
+
+
 def slow_patterns(text):
     def luhn(d):
         return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(d[::-1])) % 10 == 0
