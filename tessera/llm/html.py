@@ -3,14 +3,15 @@
 A page becomes the sequence of its text blocks.  Each block is described by the elements
 around it, its words and its share of link text; the network reads the whole sequence in
 both directions and keeps or drops every block.  It learns from the pages' own mark-up:
-blocks whose elements say what they are teach it, under changed names, to judge by the words
-and neighbours of the others as well.
+blocks whose elements say what they are teach it, under changed names and under none, to judge
+by the words and neighbours of the others as well.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -29,6 +30,7 @@ INSIDE = frozenset("article main content post story entry".split())
 UNREAD = "script|style|template|noscript|title|svg|iframe|object|math|textarea"
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp
 small span strike strong sub sup time tt u var wbr img br input""".split())
+WHOLE = frozenset(["html", "body"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "p"}, "option": {"option"}}
 MARKUP = re.compile(rf"""<!--.*?(?:-->|\Z)|<({UNREAD})\b(?:"[^"]*"|'[^']*'|[^>"'])*+>.*?(?:</\1\s*>|\Z)"""
@@ -37,7 +39,7 @@ MARKUP = re.compile(rf"""<!--.*?(?:-->|\Z)|<({UNREAD})\b(?:"[^"]*"|'[^']*'|[^>"'
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 NAME_WORD = re.compile(r"[a-z]+")
 PATH_SIZE, WORD_SIZE = 24, 16
-INPUT, HIDDEN = PATH_SIZE + WORD_SIZE + 8, 12
+INPUT, HIDDEN = PATH_SIZE + WORD_SIZE + 6, 12
 BATCH = 64  # pages read by the network together
 
 
@@ -51,7 +53,9 @@ def page_blocks(html: str) -> list[Block]:
     """Text blocks in page order: character references decoded, white space made single.
 
     Mark-up need not be well-formed: an end tag closes what it names and everything in it,
-    or nothing; scripts, styles, titles and comments are not text."""
+    or nothing; scripts, styles, titles and comments are not text.  Elements around the whole
+    page say nothing about a block: html and body have no classes here, and a form that holds
+    most of the text is left out."""
     blocks, parts, open_elements, linked, in_link = [], [], [], 0, 0
 
     def end_block() -> None:
@@ -89,10 +93,23 @@ def page_blocks(html: str) -> list[Block]:
         if name not in VOID:
             if open_elements and open_elements[-1][0] in CLOSES.get(name, ()):
                 open_elements.pop()
-            said = " ".join(a or b or c for a, b, c in NAMES.findall(match[4])).lower() if match[4] else ""
+            said = " ".join(a or b or c for a, b, c in NAMES.findall(match[4])).lower() if match[4] and name not in WHOLE else ""
             open_elements.append((name, (name, *NAME_WORD.findall(said))))
     end_block()
-    return blocks
+    return without_page_form(blocks)
+
+
+def without_page_form(blocks: list[Block]) -> list[Block]:
+    """The blocks with no form in their paths that holds more than half of all text."""
+    held = Counter()
+    for block in blocks:
+        for depth, names in enumerate(block.path):
+            if names[0] == "form":
+                held[block.path[:depth + 1]] += len(block.text)
+    half = sum(len(block.text) for block in blocks) / 2
+    wide = {path for path, length in held.items() if length > half}
+    return [block._replace(path=tuple(names for depth, names in enumerate(block.path)
+                                      if block.path[:depth + 1] not in wide)) for block in blocks] if wide else blocks
 
 
 def marked_as(path: tuple[tuple[str, ...], ...]) -> int:
@@ -123,9 +140,8 @@ def describe(blocks: list[Block]) -> np.ndarray:
             code = zlib.crc32(word.encode("utf-8", "surrogatepass"))
             row[PATH_SIZE + code % WORD_SIZE] += 0.5 - (code >> 16 & 1)
         row[PATH_SIZE:PATH_SIZE + WORD_SIZE] /= np.sqrt(len(words))
-        says = marked_as(block.path)
-        row[-8:] = (2 * (says > 0), 2 * (says < 0), min(len(words), 100) / 50, block.linked / len(block.text),
-                    i / len(blocks), len(block.path) / 8, block.text[-1] in ".!?", 1)
+        row[-6:] = (min(len(words), 100) / 50, block.linked / len(block.text), i / len(blocks),
+                    len(block.path) / 8, block.text[-1] in ".!?", 1)
     return np.clip(rows, -3, 3)
 
 
@@ -233,12 +249,22 @@ def _renamed(blocks: list[Block], random: np.random.Generator) -> list[Block]:
     return [block._replace(path=tuple(tuple(map(name, names)) for names in block.path)) for block in blocks]
 
 
+def _unnamed(blocks: list[Block]) -> list[Block]:
+    """The same blocks in elements that do not say what they are."""
+    telling = AROUND | INSIDE
+
+    def plain(names: tuple[str, ...]) -> tuple[str, ...]:
+        return ("div" if names[0] in telling else names[0], *(name for name in names[1:] if name not in telling))
+
+    return [block._replace(path=tuple(map(plain, block.path))) for block in blocks]
+
+
 def fit_block_labeller(pages: DataFrame, page_id: str = "page_id", html: str = "html", most: int = 400,
                        longest: int = 50_000) -> Network:
     """Learn from at most ``most`` pages of up to ``longest`` characters.
 
-    A third of the copies hide the marks of their elements, so words, links and neighbours
-    count where a page says nothing.  Without pages that mark their article, the network
+    A third of the copies have no telling names, so words, links and neighbours count where a
+    page says nothing.  Without pages that mark their article, the network
     learns from a page of one paragraph between a menu and a footer."""
     narrow = pages.where(F.length(html).between(1, longest)).select(F.col(page_id).alias("id"), F.xxhash64(page_id).alias("hash"))
     drawn = narrow.orderBy("hash", "id").limit(most).select("id").distinct()
@@ -251,11 +277,8 @@ def fit_block_labeller(pages: DataFrame, page_id: str = "page_id", html: str = "
         blocks = page_blocks(content)
         says = np.array([marked_as(block.path) for block in blocks], np.float32)
         if says.any():
-            for copy in range(3):
-                rows = describe(blocks if copy == 0 else _renamed(blocks, random))
-                if copy == 2:
-                    rows[:, :PATH_SIZE], rows[:, -8:-6] = 0, 0
-                described.append(rows)
+            for copy in (blocks, _renamed(blocks, random), _unnamed(blocks)):
+                described.append(describe(copy))
                 targets.append(says)
     network = Network()
     network.train(described, targets)

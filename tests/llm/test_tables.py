@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm.contamination import build_index, contamination, drop_contaminated, find_passages, item_terms
-from tessera.llm.html import extract_main_text, fit_block_labeller, page_blocks
+from tessera.llm.html import describe, extract_main_text, fit_block_labeller, page_blocks
 from tessera.llm.urls import UrlRules, judge_urls, split_url
 from tessera.llm.vectors import link_vectors
 
@@ -117,6 +117,26 @@ def test_page_texts(spark):
     assert fit_block_labeller(frame.limit(0)).margins([]) == []
 
 
+def test_page_in_a_form_without_telling_names(spark):
+    # Invented pages: menu, advert, article and footer share their words.
+    generator = random.Random(8)
+
+    def some(number):
+        return " ".join(generator.choices("the old town has seen a long and cold winter".split(), k=number))
+
+    def page(menu, advert, article, footer):
+        said = [some(generator.randint(3, 60)) + "." for _ in range(generator.randint(3, 9))]
+        return said, (f"<html><body><form id=f><{menu}><ul>" + "".join(f"<li><a href=/>{some(1)}</a>" for _ in range(5)) +
+                      f"</ul></{menu}><div{advert}>{some(5)}.</div><{article}>" + "".join(f"<p>{t}</p>" for t in said) +
+                      f"</{article}><{footer}>{some(4)}</{footer}></form></body></html>")
+
+    taught = [page("nav", " class=ad", "article", "footer")[1].replace("<form id=f>", "") for _ in range(200)]
+    network = fit_block_labeller(spark.createDataFrame(list(enumerate(taught)), "page_id bigint, html string"))
+    for said, html in [page("div", "", "div", "div") for _ in range(20)]:
+        margins = network.margins([describe(page_blocks(html))])[0]
+        assert [b.text for b, margin in zip(page_blocks(html), margins) if margin > 0] == said
+
+
 def test_blocks_of_broken_markup():
     assert [b.text for b in page_blocks("a < b <p>x<!-- <p>no</p> --> y<td>z</nothing> &lt;w&gt;<script>never")] == [
         "a < b", "x y", "z <w>"]
