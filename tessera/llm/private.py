@@ -87,11 +87,13 @@ class Words(NamedTuple):
     shapes: list[str]
     labels: np.ndarray  # index of the pattern match's kind, or OTHER
     chain: list[tuple[int, int]]  # neighbours
-    skip: list[tuple[int, int]]  # words that repeat or resemble an earlier one
+    skip: list[tuple[int, int]]  # words that repeat or resemble an earlier one, and the matches next to each
 
 
 def _words(text: str, spans: list[Span]) -> Words:
     places, shapes, labels, chain, skip, last = [], [], [], [], [], {}
+    matched: dict[str, int] = {}  # the last word within a match
+    waiting: dict[str, list[int]] = {}  # words outside matches since then
     at = 0
     for i, match in enumerate(MARKED.finditer(text)):
         word, (start, end) = match[0], match.span()
@@ -107,8 +109,15 @@ def _words(text: str, spans: list[Span]) -> Words:
         places.append((start, end))
         # A word resembles another with the same digits, or the same last seven of them.
         keys = {word.lower()} | ({digits, digits[-7:]} if len(digits) >= 7 else set())
-        for earlier in {last[key] for key in keys if key in last}:
-            skip.append((earlier, i))
+        similar = {last[key] for key in keys if key in last}
+        for key in keys:
+            if over:
+                similar.update(waiting.pop(key, ()))
+                matched[key] = i
+            else:
+                similar.update([matched[key]] if key in matched else ())
+                waiting.setdefault(key, []).append(i)
+        skip += [(earlier, i) for earlier in sorted(similar)]
         last.update(dict.fromkeys(keys, i))
     return Words(places, shapes, np.array(labels, int), chain, skip)
 
@@ -182,7 +191,8 @@ def label_words(model: PrivateDataModel, words: Words) -> np.ndarray:
         for _ in range(ROUNDS):
             beliefs = nodes.copy()
             np.add.at(beliefs, target, messages)
-            without = beliefs[source] - messages[back]
+            # However many words ask a match to change its label, it keeps it.
+            without = np.where(certain[source, None], nodes[source], beliefs[source] - messages[back])
             without -= without.max(1, keepdims=True)
             sent = np.log(np.einsum("ei,eij->ej", np.exp(without), potentials) + 1e-12)
             sent -= sent.max(1, keepdims=True)

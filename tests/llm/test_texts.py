@@ -13,8 +13,8 @@ from tokenizers import AddedToken, Tokenizer
 
 from tessera.llm.language import drop_unidentified, fit_language_model, identify_language
 from tessera.llm.packing import WordTokenizer, closest_fill, pack_documents
-from tessera.llm.private import (find_private_data, fit_private_data_model, pattern_spans, private_spans,
-                                 redact_private_data)
+from tessera.llm.private import (PrivateDataModel, find_private_data, fit_private_data_model, pattern_spans,
+                                 private_spans, redact_private_data)
 from tessera.llm.quality import fit_quality_model, quality_score
 from tessera.llm.simhash import drop_near_duplicates, fingerprint_links, simhash_groups, text_fingerprint
 from tessera.llm.toxicity import (characteristic_pieces, distance_function, fit_toxicity_model, toxicity_score,
@@ -215,6 +215,15 @@ def test_field_reads_texts_without_pattern_matches(spark):
     assert alone == beside == [(5, 13)]
 
 
+def test_match_reaches_every_repeat():
+    # An invented number; alone, the shape of its repeated part rather tells that it is none.
+    number, repeats = "+1 (555) 010-9876", "then (555) " * 60
+    model = PrivateDataModel({}, np.log([0.15, 0.15, 0.15, 0.15, 0.4]), np.ones((5, 5)), 0.1 + 5 * np.eye(5))
+    for text in (f"{number} {repeats}", f"{repeats} {number}"):
+        found = [s for s in private_spans(model, text) if not s.base]
+        assert len(found) == 60 and {s.kind for s in found} == {3}
+
+
 def test_closest_fill_matches_every_choice():
     generator = random.Random(1)
     for _ in range(200):
