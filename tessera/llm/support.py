@@ -78,7 +78,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: in
     wanted = drawn.select("id", "label").distinct()
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     # The drawn ids are bounded by per_label; repeated document rows are cut by the limit.
-    return texts.join(F.broadcast(wanted), "id").select("text", "label").limit(32 * per_label)
+    most = min(32 * per_label * counts.count(), 2 ** 31 - 1)
+    return texts.join(F.broadcast(wanted), "id").select("text", "label").limit(most)
 
 
 def share_of_ones(labels: DataFrame, label: str) -> float:

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from tessera.llm.private import (PrivateDataModel, find_private_data, fit_privat
                                  private_spans, redact_private_data)
 from tessera.llm.quality import fit_quality_model, quality_score
 from tessera.llm.simhash import drop_near_duplicates, fingerprint_links, simhash_groups, text_fingerprint
+from tessera.llm.support import labelled_texts
 from tessera.llm.toxicity import (characteristic_pieces, distance_function, fit_toxicity_model, toxicity_score,
                                   train_dictionaries, without_copies)
 
@@ -52,6 +54,13 @@ def test_language_of_every_row(spark, docs):
     assert not kept & {200, 201, 202} and {0, 100, 203, None} <= kept
 
 
+def test_sample_holds_every_label(spark):
+    rows = [(i, f"text {i}", f"label {i % 70}") for i in range(700)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    drawn = Counter(row.label for row in labelled_texts(frame, frame, "lang", 2).collect())
+    assert len(drawn) == 70 and set(drawn.values()) == {2}
+
+
 def test_language_without_labels(spark, docs):
     model = fit_language_model(docs.where("lang = 'xx'"))
     assert model.languages == []
