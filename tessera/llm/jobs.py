@@ -5,11 +5,15 @@ each input row (packing: for each piece), over whole tables and whole texts."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.contamination import contamination
+from tessera.llm.credentials import find_secrets
 from tessera.llm.html import extract_main_text, fit_block_labeller
+from tessera.llm.infill import fill_in_middle, restore_text
 from tessera.llm.language import fit_language_model, identify_language
 from tessera.llm.packing import pack_documents
 from tessera.llm.private import KINDS, find_private_data, fit_private_data_model
@@ -70,12 +74,8 @@ def run_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
                     "sequence_id", "offset"))
 
 
-def run_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in every document: pattern matches counted by kind, and all spans."""
-    docs = read_table(spark, data_dir, "documents")
-    model = fit_private_data_model(docs)
-    found = docs.select("doc_id", find_private_data(model).alias("spans"))
-
+def _reported(found: DataFrame, counted: Sequence[str]) -> DataFrame:
+    """The spans of each document written as kind:start:end, those of patterns also counted and hashed."""
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -83,11 +83,29 @@ def run_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     base = F.filter("spans", lambda s: s["base"])
-    counts = [number(kind) for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"),
+    return found.select("doc_id", *[number(kind) for kind in counted], F.sha2(written(base), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
 
 
+def run_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: pattern matches counted by kind, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    return _reported(docs.select("doc_id", find_private_data(fit_private_data_model(docs)).alias("spans")), KINDS)
+
+
+def run_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: pattern matches counted by kind, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    return _reported(docs.select("doc_id", find_secrets().alias("spans")), ("assign", "access", "hex"))
+
+
+def run_infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with checksums of it and of the text rebuilt from it."""
+    made = fill_in_middle(read_table(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restore_text("output", "form"), 256).alias("restored_sha256"))
+
+
 def run_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark text in every document: words hit, items found, and the verdict."""
     found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
