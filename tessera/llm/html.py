@@ -41,6 +41,7 @@ NAME_WORD = re.compile(r"[a-z]+")
 PATH_SIZE, WORD_SIZE = 24, 16
 INPUT, HIDDEN = PATH_SIZE + WORD_SIZE + 6, 12
 BATCH = 64  # pages read by the network together
+MOST_BLOCKS = 1 << 15  # blocks, with padding, that the network reads at a time, unless one page has more
 
 
 class Block(NamedTuple):
@@ -154,9 +155,10 @@ class Network:
                         for _ in range(2)]
         self.out = random.standard_normal(2 * HIDDEN + 1).astype(np.float32) * 0.1
 
-    def read(self, steps: np.ndarray, real: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, list]:
+    def read(self, steps: np.ndarray, real: np.ndarray, weights: np.ndarray,
+             train: bool = False) -> tuple[np.ndarray, list]:
         """Hidden states of (step, page, input) in the order given; where ``real`` is 0 the
-        state is empty.  Also returns what the backward pass needs."""
+        state is empty.  With ``train``, also returns what the backward pass needs."""
         state = np.zeros((steps.shape[1], HIDDEN), np.float32)
         cell, states, kept = state, [], []
         for inputs, mask in zip(steps, real[:, :, None]):
@@ -168,7 +170,8 @@ class Network:
             shown = np.tanh(cell)
             state = show * shown * mask
             states.append(state)
-            kept.append((joined, write, keep, show, new, before, shown, mask))
+            if train:
+                kept.append((joined, write, keep, show, new, before, shown, mask))
         return np.stack(states), kept
 
     @staticmethod
@@ -187,18 +190,21 @@ class Network:
             cell = cell * keep
         return total
 
-    def both(self, steps: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, list, list]:
-        forth, kept_forth = self.read(steps, real, self.weights[0])
-        back, kept_back = self.read(steps[::-1], real[::-1], self.weights[1])
+    def both(self, steps: np.ndarray, real: np.ndarray, train: bool = False) -> tuple[np.ndarray, list, list]:
+        forth, kept_forth = self.read(steps, real, self.weights[0], train)
+        back, kept_back = self.read(steps[::-1], real[::-1], self.weights[1], train)
         ones = np.ones((*real.shape, 1), np.float32)
         return np.concatenate([forth, back[::-1], ones], 2), kept_forth, kept_back
 
     def margins(self, pages: list[np.ndarray]) -> list[np.ndarray]:
-        """Positive for blocks of the main text; pages of similar length are read together."""
+        """Positive for blocks of the main text; pages of similar length are read together.
+
+        Pages read together are padded to the longest, so there are fewer of them the longer they are."""
         result: list[np.ndarray] = [np.zeros(0)] * len(pages)
-        order = sorted((i for i, page in enumerate(pages) if len(page)), key=lambda i: len(pages[i]))
-        for start in range(0, len(order), BATCH):
-            some = order[start:start + BATCH]
+        order = sorted((i for i, page in enumerate(pages) if len(page)), key=lambda i: -len(pages[i]))
+        while order:
+            together = max(1, min(BATCH, MOST_BLOCKS // len(pages[order[0]])))
+            some, order = order[:together], order[together:]
             steps, real = padded([pages[i] for i in some])
             scores = self.both(steps, real)[0] @ self.out
             for column, i in enumerate(some):
@@ -214,7 +220,7 @@ class Network:
             some = random.choice(len(pages), min(32, len(pages)), replace=False)
             steps, real = padded([pages[i] for i in some])
             wanted = padded([targets[i][:, None] for i in some])[0][:, :, 0]
-            states, forth, back = self.both(steps, real)
+            states, forth, back = self.both(steps, real, train=True)
             error = -wanted / (1 + np.exp(np.clip(wanted * (states @ self.out), -30, 30))) / max(1, np.abs(wanted).sum())
             through = error[:, :, None] * self.out
             gradients = [self.gradient(forth, through[:, :, :HIDDEN], self.weights[0]),
@@ -268,8 +274,9 @@ def fit_block_labeller(pages: DataFrame, page_id: str = "page_id", html: str = "
     learns from a page of one paragraph between a menu and a footer."""
     narrow = pages.where(F.length(html).between(1, longest)).select(F.col(page_id).alias("id"), F.xxhash64(page_id).alias("hash"))
     drawn = narrow.orderBy("hash", "id").limit(most).select("id").distinct()
-    sample = pages.join(F.broadcast(drawn), F.col(page_id).eqNullSafe(drawn["id"]), "left_semi")
-    found = [row[0] for row in sample.where(F.length(html).between(1, longest)).select(html).limit(most).collect()]
+    contents = pages.where(F.length(html).between(1, longest)).select(F.col(page_id).alias("key"), F.col(html).alias("html"))
+    sample = contents.join(F.broadcast(drawn), F.col("key").eqNullSafe(F.col("id")), "left_semi")
+    found = [row[0] for row in sample.select("html").limit(most).collect()]
     plain = "<nav><a href=/>Home</a></nav><article><p>One sentence of an article.</p></article><footer>Terms</footer>"
     random = np.random.default_rng(2)
     described, targets = [], []
@@ -285,6 +292,13 @@ def fit_block_labeller(pages: DataFrame, page_id: str = "page_id", html: str = "
     return network
 
 
+def main_texts(network: Network, pages: list[list[Block]]) -> list[str]:
+    """The blocks of each page that the network keeps, joined by an empty line."""
+    margins = network.margins([describe(blocks) for blocks in pages])
+    return ["\n\n".join(block.text for block, margin in zip(blocks, row) if margin > 0)
+            for blocks, row in zip(pages, margins)]
+
+
 def extract_main_text(network: Network, html: str | Column = "html") -> Column:
     """Main text of each whole page: its blocks in page order, joined by an empty line.
 
@@ -294,12 +308,12 @@ def extract_main_text(network: Network, html: str | Column = "html") -> Column:
     @F.arrow_udf("string")
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = []
-            for start in range(0, len(batch), 4 * BATCH):
-                pages = [page_blocks(page.as_py() or "") for page in batch[start:start + 4 * BATCH]]
-                margins = network.margins([describe(blocks) for blocks in pages])
-                texts += ["\n\n".join(block.text for block, margin in zip(blocks, row) if margin > 0)
-                          for blocks, row in zip(pages, margins)]
-            yield pa.array(texts, pa.string())
+            texts, pages = [], []
+            for page in batch:
+                pages.append(page_blocks(page.as_py() or ""))
+                if len(pages) == 4 * BATCH or sum(map(len, pages)) > MOST_BLOCKS:
+                    texts += main_texts(network, pages)
+                    pages = []
+            yield pa.array(texts + main_texts(network, pages), pa.string())
 
     return extract(html)
