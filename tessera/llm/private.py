@@ -34,7 +34,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 MARKED = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")  # a word with a digit or an at sign
+PLAIN_NUMBER = re.compile(r"[^\w+(]*[0-9]+(?:[.,'][0-9]+)*[^\w)]*")  # written like a count, a price or a year
 EDGE = re.compile(r"^[^\w+(]+|[^\w)]+$")
+COUNT = "number"  # the shape of all plain numbers; it never tells personal data from a count
 ROUNDS = 10
 
 
@@ -103,7 +105,9 @@ def _words(text: str, spans: list[Span]) -> Words:
         over = next((s for s in spans[at:at + 4] if s.start < end and s.end > start), None)
         labels.append(over.kind if over else OTHER)
         card = 14 <= len(digits) <= 19 and passes_luhn(digits)
-        shapes.append(f"{'@' in word}{min(word.count('.'), 4)}{min(len(digits), 20)}{word[0] == '+'}{card}")
+        shapes.append(COUNT if PLAIN_NUMBER.fullmatch(word) and not card else
+                      f"{'@' in word}{min(word.count('.'), 4)}{min(len(digits), 20)}{word[0] == '+'}{card}"
+                      f"{min(word.count('-'), 3)}")
         if places and start - places[-1][1] <= 1:
             chain.append((i - 1, i))
         places.append((start, end))
@@ -149,10 +153,10 @@ def fit_private_data_model(docs: DataFrame, doc_id: str = "doc_id", text: str =
             return named
         return of
 
-    ids = (docs.where(F.col(text).rlike("[0-9@]")).select(F.col(doc_id).alias("id"))
-           .orderBy(F.xxhash64("id"), "id").limit(most).distinct())
-    sample = docs.join(F.broadcast(ids), F.col(doc_id) == ids["id"], "left_semi").limit(2 * most)
-    counted = (sample.select(F.explode(text_function(factors, "array<string>", pa.list_(pa.string()))(text))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    ids = texts.where(F.col("text").rlike("[0-9@]")).select("id").orderBy(F.xxhash64("id"), "id").limit(most).distinct()
+    sample = texts.join(F.broadcast(ids), "id", "left_semi")
+    counted = (sample.select(F.explode(text_function(factors, "array<string>", pa.list_(pa.string()))("text"))
                              .alias("factor")).groupBy("factor").count().collect())
     shapes: dict[str, np.ndarray] = {}
     pairs = {"c": np.ones((OTHER + 1, OTHER + 1)), "s": 0.1 + 10 * np.eye(OTHER + 1)}
@@ -175,8 +179,10 @@ def label_words(model: PrivateDataModel, words: Words) -> np.ndarray:
     """Marginal label probabilities of each word after loopy message passing.
 
     Words within pattern matches keep their labels; every other word starts from the
-    potentials of its shape."""
-    nodes = np.stack([model.shapes.get(shape, model.unknown) for shape in words.shapes])
+    potentials of its shape.  A plain number is most likely a count, so only a link to a match
+    makes it personal data."""
+    count = np.log(np.append(np.full(OTHER, 0.02), 1 - 0.02 * OTHER))
+    nodes = np.stack([count if shape == COUNT else model.shapes.get(shape, model.unknown) for shape in words.shapes])
     certain = words.labels != OTHER
     nodes[certain] = -30.0
     nodes[certain, words.labels[certain]] = 0.0
