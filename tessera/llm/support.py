@@ -73,7 +73,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: in
     # a label is; with so few rows of a label that this may fall short, all of them are.
     counts = rows.groupBy("label").count()
     place = F.xxhash64("id") / F.lit(2.0 ** 64) + 0.5
-    low = rows.join(counts, "label").where(place * F.col("count") <= 4 * per_label + 100)
+    # One row for each label is sent to the rows, which stay where they are.
+    low = rows.join(F.broadcast(counts), "label").where(place * F.col("count") <= 4 * per_label + 100)
     drawn = first_n_per_group(low, "label", [F.xxhash64("id"), F.col("id")], per_label)
     wanted = drawn.select("id", "label").distinct()
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
