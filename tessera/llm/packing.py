@@ -26,7 +26,8 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 WINDOW_TOKENS = 1 << 21  # tokens held by a task while it packs
-WORDS_KEPT, PIECES_KEPT = 300_000, 500_000  # words and pieces whose ids a task remembers
+WORDS_BYTES, PIECES_BYTES = 36 << 20, 9 << 20  # what the words and pieces whose ids a task remembers may take
+ENTRY_BYTES = 170  # of a remembered word, besides its characters and ids
 SLICE = 1 << 20  # characters split at a time
 LATIN_END = 0x250  # up to here letters are composed and have one lower case
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
@@ -37,18 +38,20 @@ PIECES_TYPE = ("doc_id bigint, start bigint, length bigint, ids binary, doc_toke
 
 
 class Remembered(dict):
-    """The results of a function for the first arguments seen, up to a number of them.
+    """The results of a function for the first arguments seen, up to a number of bytes.
 
     Frequent words come early, so nothing needs to make room for later ones."""
 
-    def __init__(self, function: Callable[[str], bytes], most: int):
+    def __init__(self, function: Callable[[str], bytes], room: int):
         super().__init__()
-        self.function, self.most = function, most
+        self.function, self.room = function, room
 
     def __missing__(self, word: str) -> bytes:
         result = self.function(word)
-        if len(self) < self.most:
+        size = ENTRY_BYTES + len(word) + len(result)
+        if size <= self.room:
             self[word] = result
+            self.room -= size
         return result
 
 
@@ -80,8 +83,8 @@ class WordTokenizer:
         for letter in map(chr, range(0x80, LATIN_END)):
             self.byte_letters.update(zip(letter.encode(), self.to_bytes(letter)[0][0]))
         self.whole_words = self.pieces_of("ab\u00e9.,") == ["ab\u00e9", ".,"]
-        self.pieces = Remembered(self.piece_ids, PIECES_KEPT).__getitem__
-        self.words = Remembered(self.word_ids, WORDS_KEPT).__getitem__
+        self.pieces = Remembered(self.piece_ids, PIECES_BYTES).__getitem__
+        self.words = Remembered(self.word_ids, WORDS_BYTES).__getitem__
 
     def piece_ids(self, piece: str) -> bytes:
         if piece.isascii() and piece.isprintable():
@@ -95,9 +98,11 @@ class WordTokenizer:
     def word_ids(self, word: str) -> bytes:
         # Latin letters, perhaps with stops behind them, need no normalising but lower case.
         letters = word.rstrip(".,!")
-        stops, lower = word[len(letters):], letters.lower()
+        lower = letters.lower()
         if self.whole_words and lower.isalpha() and max(letters) < chr(LATIN_END):
-            return self.pieces(lower) + (self.pieces(stops) if stops else b"")
+            if lower == word:
+                return self.piece_ids(word)  # remembered once, as a word
+            return self.words(lower) + (self.pieces(word[len(letters):]) if len(letters) < len(word) else b"")
         return b"".join(map(self.pieces, self.pieces_of(self.normalize(word))))
 
     def encode(self, text: str) -> bytes:

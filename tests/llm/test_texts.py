@@ -1,8 +1,10 @@
 """Language, near copies, quality, toxicity, personal data and packing on small invented rows."""
 
+import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -12,10 +14,11 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
+from tessera.llm.html import INPUT, Network, extract_main_text, fit_block_labeller
 from tessera.llm.language import drop_unidentified, fit_language_model, identify_language
-from tessera.llm.packing import WordTokenizer, closest_fill, pack_documents
-from tessera.llm.private import (PrivateDataModel, find_private_data, fit_private_data_model, pattern_spans,
-                                 private_spans, redact_private_data)
+from tessera.llm.packing import Remembered, WordTokenizer, closest_fill, pack_documents
+from tessera.llm.private import (PrivateDataModel, Words, find_private_data, fit_private_data_model, label_words,
+                                 pattern_spans, private_spans, redact_private_data)
 from tessera.llm.quality import fit_quality_model, quality_score
 from tessera.llm.simhash import drop_near_duplicates, fingerprint_links, simhash_groups, text_fingerprint
 from tessera.llm.support import labelled_texts
@@ -282,3 +285,56 @@ def test_packing_round_trip(spark):
         sequences[p.sequence_id] += p.length
     assert all(length <= 256 and length & (length - 1) == 0 for length in sequences.values())
     assert pack_documents(frame.limit(0), path).count() == 0
+
+
+def test_plain_numbers_need_a_link():
+    # All numbers are invented.  The field has only seen seven digits within phone numbers.
+    seven = {f"False07False{False}{hyphens}": np.log([0.01, 0.01, 0.01, 0.96, 0.01]) for hyphens in range(3)}
+    model = PrivateDataModel(seven, np.log([0.2, 0.2, 0.1, 0.4, 0.1]), np.ones((5, 5)), 0.1 + 5 * np.eye(5))
+    for text in ("1234567 people came.", "It cost 2,345,678 dollars.", "See invoice 8812345.", "In 2016 and 2017, 1.5 of 12"):
+        assert private_spans(model, text) == [], text
+    text = "Ring +1 555 8812345 today. He said 8812345, not 8812346."
+    assert [(text[s.start:s.end], s.base) for s in private_spans(model, text)] == [
+        ("+1 555 8812345", True), ("8812345", False)]
+
+
+def test_messages_match_full_enumeration():
+    generator = np.random.default_rng(11)
+    for _ in range(20):
+        # A tree of five words: messages are exact there.
+        labels = np.array([3, 4, 4, 4, 4])
+        words = Words([(0, 1)] * 5, list("abcde"), labels, [(0, 1), (1, 2)], [(0, 3), (3, 4)])
+        shapes = {shape: np.log(generator.dirichlet(np.ones(5))) for shape in "abcde"}
+        chain, skip = (m + m.T for m in generator.uniform(0.2, 2, (2, 5, 5)))
+        found = label_words(PrivateDataModel(shapes, np.zeros(5), chain, skip), words)
+        want = np.zeros((5, 5))
+        for given in itertools.product(range(5), repeat=5):
+            if given[0] == 3:
+                weight = np.prod([np.exp(shapes[s][k]) for s, k in zip("bcde", given[1:])])
+                weight *= chain[given[0], given[1]] * chain[given[1], given[2]] * skip[given[0], given[3]] * skip[given[3], given[4]]
+                want[range(5), given] += weight
+        assert np.abs(found - want / want.sum(1, keepdims=True)).max() < 0.02
+
+
+def test_id_column_called_id(spark):
+    # Invented number and page.
+    docs = spark.createDataFrame([(i, f"Call +1 (555) 010-{1000 + i}") for i in range(5)], "id bigint, text string")
+    assert docs.select(find_private_data(fit_private_data_model(docs, doc_id="id"))).count() == 5
+    pages = spark.createDataFrame([(1, "<nav>Home</nav><article>Text.</article>")], "id bigint, html string")
+    assert pages.select(extract_main_text(fit_block_labeller(pages, page_id="id"))).first()[0] == "Text."
+
+
+def test_page_of_many_blocks_needs_little_memory():
+    blocks = [np.zeros((100_000, INPUT), np.float32)] + [np.zeros((2, INPUT), np.float32)] * 63
+    tracemalloc.start()
+    assert [len(row) for row in Network().margins(blocks)] == [100_000] + [2] * 63
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * blocks[0].nbytes
+
+
+def test_remembered_words_are_bounded_in_bytes():
+    remembered = Remembered(str.encode, 10_000)
+    for word in ["a" * 9_000, *map(str, range(1000)), "b" * 9_000]:
+        assert remembered[word] == word.encode()
+    assert sum(len(word) + len(ids) for word, ids in remembered.items()) < 10_000 and 0 < len(remembered) < 100
