@@ -18,6 +18,11 @@ NEGATION = "not"
 # Normalisation constant: score = s / sqrt(s^2 + ALPHA), in (-1, 1).
 ALPHA = 15
 
+# How the words around a sentiment word change its valence.
+NEGATIONS = ("not", "no", "never")
+STRONGER, WEAKER = ("very", "really", "extremely"), ("slightly", "somewhat", "barely")
+CAPITALS, DEGREE, NEGATED, EXCLAMATION = 0.733, 0.293, -0.74, 0.292
+
 TRACKED_TAGS = ("#alpha", "#beta")
 
 
@@ -69,6 +74,36 @@ def sentiment_score(text: Column | str, lexicon=LEXICON, negation: str = NEGATIO
     return lexicon_score(sentiment_tokens(text), lexicon, negation, alpha)
 
 
+def context_score(words: Column | str, exclamations: Column, lexicon=LEXICON, alpha: float = ALPHA) -> Column:
+    """Score in (-1, 1) of the words of a message, as written, with the words around them.
+
+    A lexicon word counts more in capitals when others are not, more or less after a degree word, and the
+    other way round after a negation, both up to three words before it; words before the
+    first "but" count half, words behind it half as much again.  Exclamation marks, four at
+    most, strengthen the sum.  Pass materialised columns: they are read once per word."""
+    words = col_of(words)
+    valence = F.create_map(*[F.lit(x) for kv in lexicon.items() for x in (kv[0], float(kv[1]))])
+    capitals = F.exists(words, lambda w: w != F.upper(w))
+    turn = F.array_position(F.transform(words, F.lower), "but").cast("int") - 1  # -1 without one
+
+    def count(near: Column, terms: tuple[str, ...]) -> Column:
+        return F.size(F.filter(near, lambda w: F.lower(w).isin(*terms)))
+
+    def weighed(word: Column, i: Column) -> Column:
+        value = F.try_element_at(valence, F.lower(word))
+        near = F.slice(words, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3)))
+        size = (F.abs(value) + F.when(capitals & (word == F.upper(word)), CAPITALS).otherwise(0.0)
+                + DEGREE * (count(near, STRONGER) - count(near, WEAKER)))
+        sign = F.signum(value) * F.when(count(near, NEGATIONS) > 0, NEGATED).otherwise(1.0)
+        place = F.when((turn < 0) | (i == turn), 1.0).when(i < turn, 0.5).otherwise(1.5)
+        return F.when(value.isNull(), 0.0).otherwise(size * sign * place)
+
+    total = F.aggregate(F.transform(words, weighed), F.lit(0.0), lambda acc, x: acc + x)
+    loud = F.transform(F.array(total), lambda s: F.when(F.abs(s) < 1e-6, 0.0).otherwise(
+        s + F.signum(s) * EXCLAMATION * F.least(exclamations, F.lit(4))))
+    return F.transform(loud, lambda s: s / F.sqrt(s * s + F.lit(float(alpha))))[0]
+
+
 def sentiment_label(score: Column | str) -> Column:
     s = col_of(score)
     return F.when(s > 0, "positive").when(s < 0, "negative").otherwise("neutral")

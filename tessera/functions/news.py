@@ -64,6 +64,28 @@ ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nb
             ("&copy;", "\u00a9"), ("&amp;", "&")]
 
 
+def decode_references(c: Column | str) -> Column:
+    """Replace numeric character references and the named ones of ENTITIES, each once.
+
+    What is no valid reference stays as it is written."""
+    text = col_of(c)
+
+    def decoded(piece: Column) -> Column:
+        digits = F.regexp_extract(piece, r"^([0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});", 1)
+        code = F.when(F.lower(digits).startswith("x"), F.conv(F.substring(digits, 2, 6), 16, 10)).otherwise(digits)
+        code = F.when(digits != "", code.cast("int"))
+        valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        char = (F.when(code == ord("&"), "&amp;")  # decoded with the named ones, so only once
+                .when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")))
+        return F.coalesce(F.concat(char, F.regexp_replace(piece, "^[^;]*;", "")), F.concat(F.lit("&#"), piece))
+
+    pieces = F.split(text, "&#", -1)
+    plain = F.array_join(F.transform(pieces, lambda piece, i: F.when(i == 0, piece).otherwise(decoded(piece))), "")
+    for entity, char in [("&apos;", "'"), *ENTITIES]:
+        plain = F.replace(plain, F.lit(entity), F.lit(char))
+    return F.when(F.contains(text, F.lit("&")), plain).otherwise(text)
+
+
 def article_text(html: Column | str) -> Column:
     """Main text of a page: the first ``<article>`` element up to its first closing tag
     (or the page end), without scripts, styles and tags, entities decoded, white space

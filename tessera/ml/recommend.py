@@ -7,6 +7,8 @@ iterations, so the work is spread over executors; its lineage is cut every
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +69,37 @@ def recommend_top_items(model: ALSModel, k: int = TOP_ITEMS) -> DataFrame:
                         (-F.col("rec.neg")).cast("double").alias("prediction")))
 
 
+def recommender_selection(latest: DataFrame, ranks=(5, 10), regularisations=(0.01, 0.1)) -> DataFrame:
+    """Error of every candidate model on held-out ratings, and which one to choose.
+
+    A fifth of the pairs is held out.  Held-out pairs whose user or item has no training pair
+    are cold: no model can rate them, so they are counted and left out of the errors.  The
+    least error is chosen, then the smaller rank and regularisation; ``baseline_rmse`` is the
+    error of always predicting the mean training rating."""
+    spark = latest.sparkSession
+    held_out = F.pmod(F.col("user_id").cast("bigint") + F.col("item_id"), F.lit(5)) == 0
+    train, test = latest.where(~held_out).persist(), latest.where(held_out).persist()
+    try:
+        warm = (test.join(train.select("user_id").distinct(), "user_id", "left_semi")
+                .join(train.select("item_id").distinct(), "item_id", "left_semi")).persist()
+        n_train, mean = train.agg(F.count("*"), F.avg("rating")).first()
+        n_test = test.count()
+        n_warm, baseline = warm.agg(F.count("*"), F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mean), 2)))).first()
+        rows = []
+        for rank, reg in product(ranks, regularisations):
+            scored = rating_predictions(warm, fit_ratings_model(train, rank=rank, reg=reg))
+            rmse = scored.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)))).first()[0]
+            rows.append((rank, reg, n_train, n_test, n_test - n_warm, rmse, baseline))
+        warm.unpersist()
+    finally:
+        train.unpersist()
+        test.unpersist()
+    best = min(rows, key=lambda row: (row[5] is None, row[5] or 0.0, row[0], row[1]))  # null without warm pairs
+    return spark.createDataFrame([(*row, row is best) for row in rows],
+                                 "rank int, regularisation double, n_train bigint, n_test bigint, n_cold bigint, "
+                                 "rmse double, baseline_rmse double, chosen boolean")
+
+
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_ratings(read_table(spark, data_dir, "movie_ratings")).select(
         "user_id", "item_id", "rating")
@@ -87,3 +120,8 @@ def run_als_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_recommend_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-predicted movies per user."""
     return recommend_top_items(fit_ratings_model(_latest(spark, data_dir)))
+
+
+def run_recommender_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of four ALS settings on the current ratings, and the best one."""
+    return recommender_selection(_latest(spark, data_dir).where(F.col("rating").isNotNull()))

@@ -7,6 +7,8 @@ training rows only, and both splits are scored by name.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, OneVsRest
 from pyspark.ml.feature import IDF, HashingTF
@@ -14,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import md5_bucket, tokenize
-from tessera.sources.tables import read_table
+from tessera.plans.stories import usable_stories
+from tessera.session import shared_dir, stable_key
+from tessera.sources.tables import read_table, table_path
+from tessera.streaming.runner import commit_attempt, committed_attempts, table_files
 
 NUM_FEATURES = 300
 ITERATIONS = 10
@@ -71,6 +76,36 @@ def text_predictions(texts: DataFrame) -> DataFrame:
                               .select("doc_ref", "label", "prediction"))
 
 
+def stored_text_model(texts: DataFrame, folder: str) -> PipelineModel:
+    """The model kept in ``folder``, fitted on all distinct labelled rows if there is none yet.
+
+    It holds the IDF weights and the classifier.  A version counts once it is whole: its name
+    is recorded after it is written, so an interrupted run leaves nothing half usable."""
+    spark = texts.sparkSession
+    versions = committed_attempts(spark, folder)
+    if not versions:
+        rows = texts.distinct().select("label", tokenize("text").alias("tokens"))
+        model, version = text_pipeline().fit(rows), uuid.uuid4().hex
+        model.save(f"{folder}/model={version}")
+        commit_attempt(spark, folder, 0, version)
+        versions = {0: version}
+    return PipelineModel.load(f"{folder}/model={versions[0]}")
+
+
+def classify_stories(model: PipelineModel, stories: DataFrame) -> DataFrame:
+    """The label of every story; a story's label depends on its tokens alone."""
+    tokens = stories.select("doc_id", F.coalesce(tokenize("story"), F.array().cast("array<string>")).alias("tokens"))
+    return model.transform(tokens).select("doc_id", F.col("prediction").alias("label"))
+
+
+def run_classify_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label of every stored story by the stored model; new training texts make a new one."""
+    files = table_files(spark, table_path(data_dir, "training_texts"))
+    folder = shared_dir(spark, "models", "news_texts", stable_key(*files))
+    model = stored_text_model(read_table(spark, data_dir, "training_texts"), folder)
+    return classify_stories(model, usable_stories(read_table(spark, data_dir, "story_files")))
+
+
 def run_text_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test accuracy of TF-IDF one-vs-rest classification."""
     return text_classification(read_table(spark, data_dir, "training_texts"))

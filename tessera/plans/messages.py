@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.messages import (TRACKED_TAGS, carries_tag, decode_lenient, flag, is_utf8,
+from tessera.functions.messages import (TRACKED_TAGS, carries_tag, context_score, decode_lenient, flag, is_utf8,
                                         lexicon_score, sentiment_label, sentiment_tokens,
                                         value_text)
 from tessera.functions.text import hashtags, split_sentences, strip_non_ascii
 from tessera.operators.relational import computed
+from tessera.plans.stories import sentence_mentions
 from tessera.sources.tables import read_table
 
 KEYS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts"]
@@ -53,6 +54,14 @@ def score_sentiment(decoded: DataFrame) -> DataFrame:
     return with_sentiment_score(tweets(decoded)).select("kafka_partition", "kafka_offset", "score")
 
 
+def sentiment_in_context(decoded: DataFrame) -> DataFrame:
+    """Score of every short message as its words read in context."""
+    text = strip_non_ascii("text")
+    words = computed(tweets(decoded), "_words", F.regexp_extract_all(text, F.lit("([A-Za-z]+)"), 1))
+    score = context_score("_words", F.regexp_count(text, F.lit("!")))
+    return computed(words, "score", score).select("kafka_partition", "kafka_offset", "score")
+
+
 def sentiment_records(decoded: DataFrame, tracked=TRACKED_TAGS,
                       time_col: str | None = "kafka_ts") -> DataFrame:
     """One record per tracked message: ASCII text, score, label, one set flag, time.
@@ -93,6 +102,17 @@ def sentiment_totals(records: DataFrame) -> DataFrame:
                          for c in ("positive", "neutral", "negative")])
 
 
+def coded_messages(messages: DataFrame) -> DataFrame:
+    """Victim and weapon mentions of news messages, keyed by offset and sentence.
+
+    A message's text is its bytes below 128: in UTF-8 these are always ASCII characters, so a
+    damaged sequence never takes one with it."""
+    text = strip_non_ascii(F.decode("value", "ISO-8859-1"))
+    pieces = F.posexplode(split_sentences(text)).alias("pos", "sentence")
+    sentences = messages.select("kafka_offset", "kafka_ts", pieces).withColumn("sent_no", (F.col("pos") + 1).cast("int"))
+    return sentence_mentions(sentences, ["kafka_offset", "kafka_ts", "sent_no"])
+
+
 def hashtag_counts(decoded: DataFrame) -> DataFrame:
     """Messages carrying each hashtag at least once."""
     tags = tweets(decoded).select(F.explode(F.array_distinct(hashtags("text"))).alias("hashtag"))
@@ -119,6 +139,11 @@ def run_tracked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracked_messages(_decoded(spark, data_dir)).drop("kafka_ts")
 
 
+def run_sentiment_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment score of every short message, with negation, degree and emphasis."""
+    return sentiment_in_context(decode_messages(read_table(spark, data_dir, "stream_messages")))
+
+
 def run_score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon sentiment score of every short message."""
     return score_sentiment(_decoded(spark, data_dir))

@@ -16,6 +16,7 @@ from tessera.functions.news import (LANGUAGE_PROFILES, article_text, canonical_u
                                     language_profile, parse_feed_date)
 from tessera.operators.relational import computed, pick_per_key
 from tessera.plans.stories import parse_story_files, screened
+from tessera.sources.files import damaged_feeds, scan_feed_xml
 from tessera.sources.messages import publish
 from tessera.sources.tables import read_table
 
@@ -188,6 +189,18 @@ def run_feed_item_scan(spark: SparkSession, data_dir: str) -> DataFrame:
                                             "fetched_at")
 
 
+def run_feed_items_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items of every fetched RSS document, intact ones of damaged documents included."""
+    fetches = read_table(spark, data_dir, "feed_fetches").select("fetch_id", "site", "feed_url", "fetched_at", "content")
+    return scan_feed_xml(fetches, "content")
+
+
+def run_damaged_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed fetches whose document is missing or damaged, with the reason."""
+    return damaged_feeds(read_table(spark, data_dir, "feed_fetches"), "content").select(
+        "fetch_id", "site", "feed_url", "fetched_at", "reason", "content")
+
+
 def run_feed_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items, links, undated items and failed fetches per site."""
     return feed_site_summary(_scanned(spark, data_dir))

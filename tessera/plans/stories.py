@@ -280,16 +280,20 @@ def tag_events(sentences: DataFrame, text_col: str = "sentence") -> DataFrame:
     return words.withColumn("frames", F.transform(hits, frame)).drop("_words")
 
 
-def event_mentions(stories: DataFrame) -> DataFrame:
-    """Every victim and weapon mention of stored stories, numbered within its sentence."""
-    tagged = tag_events(story_sentences(stories))
+def sentence_mentions(sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every victim and weapon mention of ``sentences``, numbered within its sentence."""
     mention = F.posexplode("frames").alias("pos", "frame")
     element = F.col("frame.annotationSets")[0]["frameElements"][0]
-    return (tagged.select("doc_id", "sent_no", mention)
-            .select("doc_id", "sent_no", (F.col("pos") + 1).cast("int").alias("span_no"),
+    return (tag_events(sentences).select(*keys, mention)
+            .select(*keys, (F.col("pos") + 1).cast("int").alias("span_no"),
                     element["name"].alias("role"), element["spans"][0]["text"].alias("text")))
 
 
+def event_mentions(stories: DataFrame) -> DataFrame:
+    """Every victim and weapon mention of stored stories."""
+    return sentence_mentions(story_sentences(stories), ["doc_id", "sent_no"])
+
+
 def _stories(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_stories(read_table(spark, data_dir, "story_files"))
 

@@ -12,11 +12,12 @@ from __future__ import annotations
 import fnmatch
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.functions.news import parse_feed_date
+from tessera.functions.news import decode_references, parse_feed_date
+from tessera.functions.text import trim_space
 from tessera.sources.tables import FRAMES_TYPE
 
 
@@ -153,23 +154,56 @@ def scan_frame_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataF
                          parsed["frames"].alias("frames")))
 
 
-RSS_SCHEMA = "channel struct<item: array<struct<title: string, link: string, pubDate: string>>>"
+CDATA_OR_COMMENT = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->"
+RSS_SCHEMA = "channel struct<title: string>"
+
+
+def feed_item_markup(xml: Column) -> Column:
+    """The inner mark-up of every intact item of an RSS document, in order.
+
+    Items are found by their tags alone, so damage elsewhere in the document costs no item.
+    Comments go first, and CDATA is escaped, so neither can look like an item.  An item that
+    lacks its end tag ends where the next one starts; the last item must be complete."""
+    def escaped(piece: Column) -> Column:
+        inside = F.split(piece, r"\]\]>", 2)
+        text = inside[0]
+        for char, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+            text = F.replace(text, F.lit(char), F.lit(entity))
+        return F.concat(text, F.coalesce(F.get(inside, F.lit(1)), F.lit("")))
+
+    pieces = F.split(F.regexp_replace(xml, CDATA_OR_COMMENT, "$1"), r"<!\[CDATA\[", -1)
+    plain = F.array_join(F.transform(pieces, lambda piece, i: F.when(i == 0, piece).otherwise(escaped(piece))), "")
+    items = F.split(plain, r"<item(?:\s[^>]*)?>", -1)
+    intact = F.filter(items, lambda item, i: (i > 0) & (item.rlike(r"</item\s*>") | (i < F.size(items) - 1)))
+    return F.transform(intact, lambda item: F.split(item, r"</item\s*>", 2)[0])
 
 
 def scan_feed_xml(feeds: DataFrame, xml_col: str = "xml", limit: int = 100) -> DataFrame:
     """Items of fetched RSS documents: position (from 1), title, link and parsed date of
     at most ``limit`` items per feed; the other columns of ``feeds`` are kept.
-    Malformed XML yields no items."""
-    parsed = feeds.withColumn("_rss", F.from_xml(xml_col, RSS_SCHEMA, {"mode": "PERMISSIVE"}))
-    items = parsed.select(*[c for c in feeds.columns if c != xml_col],
-                          F.posexplode(F.slice(F.coalesce("_rss.channel.item", F.array()
-                                                          .cast("array<struct<title:string,link:string,pubDate:string>>")),
-                                               1, limit)).alias("_pos", "_item"))
-    return items.select(*[c for c in feeds.columns if c != xml_col],
-                        (F.col("_pos") + 1).cast("int").alias("pos"),
-                        F.col("_item.title").alias("title"), F.col("_item.link").alias("url"),
-                        F.col("_item.pubDate").alias("published"),
-                        parse_feed_date("_item.pubDate").alias("published_ts"))
+
+    Documents need not be well-formed: every intact item is read (see
+    :func:`damaged_feeds` for the damage).  Values are trimmed, and null where an item has no
+    such element or an empty one."""
+    def value(name: str) -> Column:
+        text = trim_space(decode_references(F.regexp_extract("_item", rf"<{name}(?:\s[^>]*)?>([^<]*)</{name}\s*>", 1)))
+        return F.when(text != "", text)
+
+    kept = [c for c in feeds.columns if c != xml_col]
+    items = feeds.select(*kept, F.posexplode(F.slice(feed_item_markup(F.col(xml_col)), 1, limit)).alias("_pos", "_item"))
+    found = items.select(*kept, (F.col("_pos") + 1).cast("int").alias("pos"), value("title").alias("title"),
+                         value("link").alias("url"), value("pubDate").alias("published"))
+    return found.withColumn("published_ts", parse_feed_date("published"))
+
+
+def damaged_feeds(feeds: DataFrame, xml_col: str = "xml") -> DataFrame:
+    """Feeds whose document is missing or damaged, with the reason: not_fetched, no_feed (some
+    other document), cut_off or malformed.  Their intact items are still read."""
+    xml = F.col(xml_col)
+    parsed = F.from_xml(xml_col, RSS_SCHEMA, {"mode": "PERMISSIVE"})
+    reason = (F.when(xml.isNull(), "not_fetched").when(~xml.rlike(r"<(rss|channel)[\s>]"), "no_feed")
+              .when(~xml.rlike(r"</(rss|channel)\s*>\s*\z"), "cut_off").when(parsed["channel"].isNull(), "malformed"))
+    return feeds.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def write_document_lines(df: DataFrame, path: str, keys=("doc_id", "sent_no"),

@@ -33,8 +33,14 @@ SCHEMAS: dict[str, str] = {
     "frame_parses": f"file_name string, line_no int, frames {FRAMES_TYPE}",
     "stream_messages": ("topic string, kafka_partition int, kafka_offset bigint, "
                         "kafka_ts timestamp, value binary"),
+    "feed_fetches": ("fetch_id bigint, site string, feed_url string, source_group string, lang string, "
+                     "fetched_at timestamp, content string"),
+    "news_log": "kafka_offset bigint, kafka_ts timestamp, value binary",
 }
 
+# A backlog is read in batches of about this size.
+BATCH_BYTES = 16 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` (a Parquet file or folder) under ``data_dir``."""
@@ -57,6 +63,8 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
     return reader.parquet(path)

@@ -4,8 +4,8 @@ Each ``start_*`` function starts a checkpointed query (a long-running one with a
 processing-time trigger, or an available-now run) and each ``run_*`` function is
 the (spark, data_dir) entry that runs the job to the end of the current input and
 returns its complete output.  State and output live under the session's shared
-checkpoint folder, keyed by job name and the files of the input table, so a second run
-over unchanged input reads what the first one wrote.
+checkpoint folder, keyed by job name and input table, so a second run processes only
+files that are new since the first.
 """
 
 from __future__ import annotations
@@ -25,9 +25,7 @@ from tessera.plans.news import (append_to_store, candidate_items, feed_item_scan
 from tessera.plans.stories import tag_roles
 from tessera.session import shared_dir, stable_key
 from tessera.sources.tables import FRAMES_TYPE, read_table, read_table_stream, table_path
-from pyspark.errors import AnalysisException
-
-from tessera.streaming.runner import (read_current, read_latest, read_output, run_to_end,
+from tessera.streaming.runner import (input_generation, read_current, read_latest, read_output, read_sink, run_to_end,
                                       start, table_files, write_batch_outputs, write_changes)
 
 DECODED_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
@@ -43,18 +41,21 @@ TOTALS_SCHEMA = "positive bigint, neutral bigint, negative bigint"
 HASHTAG_SCHEMA = "hashtag string, n_messages bigint"
 LINK_SCHEMA = "canonical_url string, site string, url string"
 SENTENCE_SCHEMA = "kafka_partition int, kafka_offset bigint, sent_no int, sentence string"
-STATE_VERSION = "1"  # raised only when the format of state or output changes
+MENTION_SCHEMA = ("kafka_offset bigint, kafka_ts timestamp, sent_no int, span_no int, role string, "
+                  "text string")
+STATE_VERSION = "2"  # raised only when the format of state or output changes
 DASHBOARD_REFRESH = {"processingTime": "1 minute"}
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str, table: str = "stream_messages") -> str:
-    """State and output folder of one run of a job over a table as it is now.
+    """State and output folder of a job over a table.
 
-    The key covers the table's files, their sizes and times, so a replaced or extended table
-    is processed whole.  Long-running queries are started with a folder of the caller's own
-    and go on from it after every restart, whatever has changed in the library since."""
-    files = table_files(spark, table_path(data_dir, table))
-    return shared_dir(spark, "streams", job, stable_key(STATE_VERSION, *files))
+    A table that gets new files keeps its folder, so only these are processed; a table whose
+    files were replaced is processed whole.  Long-running queries are started with a folder
+    of the caller's own."""
+    path = table_path(data_dir, table)
+    base = shared_dir(spark, "streams", job, stable_key(STATE_VERSION, path))
+    return input_generation(spark, base, table_files(spark, path))
 
 
 # ------------------------------------------------------------------ decoding
@@ -184,6 +185,22 @@ def run_news_stream_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, os.path.join(out, "frames"), FRAME_SCHEMA)
 
 
+def start_event_coding(messages: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+    """Victim and weapon mentions of each news message to ``out/mentions``.
+
+    ``messages`` has (kafka_offset, kafka_ts, value).  Mentions depend on their message alone,
+    so the file sink can commit each batch once, whatever its size."""
+    return start(M.coded_messages(messages), os.path.join(out, "_checkpoint"), trigger=trigger,
+                 sink=os.path.join(out, "mentions"))
+
+
+def run_event_coding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the news log; every victim and weapon mention, keyed by message and sentence."""
+    out = job_dir(spark, "event_coding_stream", data_dir, "news_log")
+    run_to_end(start_event_coding(read_table_stream(spark, data_dir, "news_log"), out))
+    return read_sink(spark, os.path.join(out, "mentions"), MENTION_SCHEMA)
+
+
 # ------------------------------------------------------------------ news ingest
 
 def ingest_batch(store_path: str, publish_to: dict | None = None):
@@ -260,8 +277,4 @@ def run_new_urls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "new_urls_stream", data_dir, "feed_items")
     run_to_end(start_new_urls(read_table_stream(spark, data_dir, "feed_items"),
                               read_table(spark, data_dir, "story_files"), out))
-    try:
-        # The file sink's own log lists exactly the committed files.
-        return spark.read.parquet(os.path.join(out, "admitted"))
-    except AnalysisException:  # no batch committed yet
-        return spark.createDataFrame([], LINK_SCHEMA)
+    return read_sink(spark, os.path.join(out, "admitted"), LINK_SCHEMA)

@@ -1,12 +1,12 @@
 """Helpers for running Structured Streaming jobs with exactly-once visible output.
 
 Output written from ``foreachBatch`` never replaces or deletes anything.  Each
-micro-batch writes into a new attempt folder, ``<output>/batch_id=<n>/attempt=<id>``;
-a batch that already has a committed attempt (one with Spark's ``_SUCCESS``
-marker) is skipped when it is replayed after a failure, and readers take exactly
-one committed attempt per batch, so a crashed, partial attempt is never read.
-Stateful jobs keep their state in the checkpoint, so a restarted query continues
-where it stopped.
+micro-batch writes into new attempt folders, ``<base>/<name>/batch_id=<n>/attempt=<id>``,
+and is committed by one record, an empty file ``<base>/commits/batch_id=<n>.attempt=<id>``,
+once all its outputs are complete.  A committed batch is skipped when it is replayed after a
+failure, and readers list the records alone and take one attempt per batch, so a crashed,
+partial attempt is never read.  Stateful jobs keep their state in the checkpoint, so a
+restarted query continues where it stopped.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,52 +40,66 @@ def table_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
-def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """Sub-folders of ``path`` whose names start with ``prefix``, sorted by name."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
-    return sorted(f"{path.rstrip('/')}/{name}" for name in names if name.startswith(prefix))
+def committed_attempts(spark: SparkSession, base: str) -> dict[int, str]:
+    """The attempt that counts of every committed batch under ``base``, by batch id."""
+    fs, hpath = _fs(spark, f"{base.rstrip('/')}/commits")
+    names = sorted(status.getPath().getName() for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
+    found: dict[int, str] = {}
+    for name in names:
+        batch, attempt = name.removeprefix("batch_id=").split(".attempt=")
+        found.setdefault(int(batch), attempt)
+    return found
 
 
-def committed_attempt(spark: SparkSession, batch_dir: str) -> str | None:
-    """The first attempt folder of a batch that Spark committed, if any."""
-    for attempt in _children(spark, batch_dir, "attempt="):
-        fs, hpath = _fs(spark, attempt + "/_SUCCESS")
-        if fs.exists(hpath):
-            return attempt
-    return None
+def commit_attempt(spark: SparkSession, base: str, batch_id: int, attempt: str) -> None:
+    """Record that everything ``attempt`` wrote for a batch is complete."""
+    fs, record = _fs(spark, f"{base}/commits/batch_id={batch_id}.attempt={attempt}")
+    fs.create(record, False).close()
 
 
-def batch_number(batch_dir: str) -> int:
-    return int(batch_dir.rsplit("batch_id=", 1)[1])
+def input_generation(spark: SparkSession, base: str, files: list[str]) -> str:
+    """The folder under ``base`` for the state of a job over a table that now has ``files``.
+
+    It stays the same while files are only added, so a job goes on with the new ones; once a
+    file it has seen is gone or replaced, there is a new folder and the job starts over."""
+    fs, hpath = _fs(spark, base)
+    numbers = [int(status.getPath().getName().removeprefix("generation=")) for status in fs.listStatus(hpath)] \
+        if fs.exists(hpath) else []
+    folder = f"{base}/generation={max(numbers, default=0)}"
+    known = {row.value for row in spark.read.text(f"{folder}/inputs").collect()} if numbers else set()
+    if not known <= set(files):
+        folder, known = f"{base}/generation={max(numbers) + 1}", set()
+    new = [(file,) for file in files if file not in known]
+    if new:
+        spark.createDataFrame(new, "value string").coalesce(1).write.mode("append").text(f"{folder}/inputs")
+    return folder
 
 
 def write_batch_outputs(base: str, outputs: BatchOutputs) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each named output of a micro-batch to a new
-    attempt folder under ``base/<name>/batch_id=<id>``, unless that batch already has
-    a committed attempt.  An output is a builder (written as Parquet) or a
-    (builder, format) pair."""
+    attempt folder under ``base/<name>/batch_id=<id>``, unless that batch is committed
+    already.  An output is a builder (written as Parquet) or a (builder, format) pair."""
+    committed: set[int] | None = None
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        nonlocal committed
         spark = batch.sparkSession
-        todo = {}
-        for name, spec in outputs.items():
-            batch_dir = f"{base}/{name}/batch_id={batch_id}"
-            if committed_attempt(spark, batch_dir) is None:
-                todo[name] = (spec, batch_dir)
-        if not todo:
+        if committed is None:  # only batches from before this start can come again
+            committed = set(committed_attempts(spark, base))
+        if batch_id in committed:
             return
-        cached = batch.persist() if len(todo) > 1 else batch
+        attempt = uuid.uuid4().hex
+        cached = batch.persist() if len(outputs) > 1 else batch
         try:
-            for name, (spec, batch_dir) in todo.items():
+            for name, spec in outputs.items():
                 build, fmt = spec if isinstance(spec, tuple) else (spec, "parquet")
-                target = f"{batch_dir}/attempt={uuid.uuid4().hex}"
+                target = f"{base}/{name}/batch_id={batch_id}/attempt={attempt}"
                 build(cached).write.mode("errorifexists").format(fmt).save(target)
         finally:
             if cached is not batch:
                 cached.unpersist()
+        commit_attempt(spark, base, batch_id, attempt)
+        committed.add(batch_id)
 
     return run
 
@@ -142,13 +157,11 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def _committed(spark: SparkSession, path: str) -> list[str]:
-    found = []
-    for batch_dir in _children(spark, path, "batch_id="):
-        attempt = committed_attempt(spark, batch_dir)
-        if attempt is not None:
-            found.append(attempt)
-    return found
+def _committed(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder of each committed batch of the output ``path``."""
+    base = path.rstrip("/").rsplit("/", 1)[0]
+    return {batch: f"{path.rstrip('/')}/batch_id={batch}/attempt={attempt}"
+            for batch, attempt in committed_attempts(spark, base).items()}
 
 
 def read_output(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
@@ -157,7 +170,7 @@ def read_output(spark: SparkSession, path: str, schema: str, fmt: str = "parquet
     attempts = _committed(spark, path)
     if not attempts:
         return spark.createDataFrame([], schema)
-    return spark.read.format(fmt).load(attempts)
+    return spark.read.format(fmt).load(list(attempts.values()))
 
 
 def read_latest(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
@@ -166,5 +179,13 @@ def read_latest(spark: SparkSession, path: str, schema: str, fmt: str = "parquet
     attempts = _committed(spark, path)
     if not attempts:
         return spark.createDataFrame([], schema)
-    latest = max(attempts, key=lambda a: batch_number(a.rsplit("/attempt=", 1)[0]))
-    return spark.read.format(fmt).load(latest)
+    return spark.read.format(fmt).load(attempts[max(attempts)])
+
+
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What the Parquet file sink has committed under ``path``, by the sink's own log
+    (empty, with ``schema``, before the first batch)."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
