@@ -118,11 +118,17 @@ def clean_article_text(feed_items: DataFrame) -> DataFrame:
 
 def news_ingest(scanned: DataFrame, story_files: DataFrame) -> DataFrame:
     """New, cleaned articles that pass the violence screen, one per canonical link."""
-    items = new_items(scanned, story_files, extra=("lang", "published_ts", "html"))
-    pages = computed(items.where(F.col("html").isNotNull()), "_article", article_text("html"))
+    # Items are chosen by narrow rows; only then are the pages of the chosen ones looked up.
+    hashed = scanned.withColumn("_page", F.when(F.col("html").isNotNull(), F.xxhash64("html")))
+    items = new_items(hashed, story_files, extra=("lang", "published_ts", "_page"))
+    place = ["site", "url", "fetched_at", "pos", "_page"]
+    found = hashed.where(F.col("html").isNotNull()).select(*place, "html").join(items, place)
+    pages = computed(found, "_article", article_text("html"))
     texts = computed(pages, "text", clean_text("site", "_article")).drop("_article")
     accepted = screened(texts.where(F.col("text") != ""), "text")
-    return accepted.select("canonical_url", "url", "title", "published_ts", "site", "lang", "text")
+    # An item listed twice with the same page is one article.
+    return (accepted.select("canonical_url", "url", "title", "published_ts", "site", "lang", "text")
+            .dropDuplicates(["canonical_url"]))
 
 
 def publish_texts(articles: DataFrame, topic: str = "news_text", fmt: str = "kafka",

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.phrases import ATTACK_VERBS, attacks, sentence_words
 from tessera.functions.text import split_sentences, strip_non_ascii, tokenize, trim_space
 from tessera.operators.relational import computed
 from tessera.sources.tables import read_table
@@ -29,17 +30,6 @@ EVENT_ROLES = ("Victim", "Weapon")
 # Rules of the sentence role tagger: trigger word -> (frame, [(role, offset, length)]).
 # A role's span is ``length`` words starting ``offset`` words after the trigger.
 ROLE_RULES: dict[str, tuple[str, list[tuple[str, int, int]]]] = {
-    "killed": ("Killing", [("Victim", 1, 2)]),
-    "kills": ("Killing", [("Victim", 1, 2)]),
-    "killing": ("Killing", [("Victim", 1, 2)]),
-    "murdered": ("Killing", [("Victim", 1, 2)]),
-    "murder": ("Killing", [("Victim", 1, 2)]),
-    "massacre": ("Killing", [("Victim", 1, 2)]),
-    "massacred": ("Killing", [("Victim", 1, 2)]),
-    "beheaded": ("Killing", [("Victim", 1, 2)]),
-    "assassinate": ("Killing", [("Victim", 1, 2)]),
-    "assassinated": ("Killing", [("Victim", 1, 2)]),
-    "shot": ("Killing", [("Victim", 1, 2)]),
     "bomb": ("Weapon", [("Weapon", 0, 1)]),
     "bombs": ("Weapon", [("Weapon", 0, 1)]),
     "bombing": ("Attack", [("Weapon", 0, 1)]),
@@ -53,7 +43,8 @@ ROLE_RULES: dict[str, tuple[str, list[tuple[str, int, int]]]] = {
     "explosives": ("Weapon", [("Weapon", 0, 1)]),
     "missile": ("Weapon", [("Weapon", 0, 1)]),
 }
-
+# Verbs whose subject and object are attacker and victim, or the other way round in the passive.
+KILLING_VERBS = ("killed", "kills", "murdered", "massacred", "beheaded", "assassinated", "shot")
 
 # Words that name weapons, attacks and persons in event coding.
 WEAPON_WORDS = ["bomb", "rifle", "grenade", "knife"]
@@ -214,39 +205,52 @@ def _rule_map(rules: dict[str, tuple[str, list[tuple[str, int, int]]]]) -> Colum
     return F.create_map(*entries)
 
 
-def tag_roles(sentences: DataFrame, rules=None, text_col: str = "sentence") -> DataFrame:
-    """Annotate each sentence with frames in the frame-parser schema.
+def with_attacks(sentences: DataFrame, verbs: Sequence[str] = ATTACK_VERBS, text_col: str = "sentence") -> DataFrame:
+    """Add ``_words`` and ``_attacks``, each computed once a row."""
+    words = computed(sentences, "_words", sentence_words(text_col))
+    lower = computed(words, "_lower", F.transform("_words", F.lower))
+    return computed(lower, "_attacks", attacks(F.col("_words"), F.col("_lower"), verbs)).drop("_lower")
+
+
+def tag_roles(sentences: DataFrame, rules=None, text_col: str = "sentence",
+              verbs: Sequence[str] = KILLING_VERBS) -> DataFrame:
+    """Annotate each sentence with frames in the frame-parser schema, in reading order.
 
-    Words are runs of letters; every word that is a rule trigger (case-insensitive)
-    opens a frame whose elements span the words the rule points at.  The rules are a
-    map literal inside the expression, so tagging is a narrow per-row step.
+    Every one of ``verbs`` opens a Killing frame with its Victim and Agent, active or passive;
+    every word that is a rule trigger (case-insensitive) opens a frame whose elements span the
+    words the rule points at.  Spans count words from 0, and punctuation between words as one.
+    The rules are a map literal inside the expression, so tagging is a narrow per-row step.
     """
-    rule_map = _rule_map(rules or ROLE_RULES)
-    words = sentences.withColumn("_words", F.regexp_extract_all(
-        F.col(text_col), F.lit(r"([A-Za-z]+)"), 1))
-    n_words = F.size("_words")
-
-    def element(pos: Column, e: Column) -> Column:
-        start = F.greatest(pos + e["offset"], F.lit(0))
-        end = F.least(pos + e["offset"] + e["length"], n_words)
-        text = F.array_join(F.slice("_words", start + 1, F.greatest(end - start, F.lit(0))), " ")
-        span = F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"),
-                        text.alias("text"))
-        spans = F.when(end > start, F.array(span)).otherwise(F.array().cast(
-            "array<struct<start:int,end:int,text:string>>"))
-        return F.struct(e["name"].alias("name"), spans.alias("spans"))
+    rule_map = _rule_map(ROLE_RULES if rules is None else rules)
+    words = with_attacks(sentences, verbs, text_col)
+
+    def element(name: Column, start: Column, length: Column) -> Column:
+        first = F.greatest(start, F.lit(0))
+        end = F.least(start + length, F.size("_words"))
+        text = F.array_join(F.slice("_words", first + 1, F.greatest(end - first, F.lit(0))), " ")
+        span = F.struct(first.cast("int").alias("start"), end.cast("int").alias("end"), text.alias("text"))
+        return F.struct(name.alias("name"), F.filter(F.array(span), lambda s: s["end"] > s["start"]).alias("spans"))
+
+    def frame(pos: Column, name: Column, elements: Column) -> Column:
+        annotation = F.struct(F.lit(0).alias("rank"), F.lit(1.0).alias("score"), elements.alias("frameElements"))
+        return F.struct(pos.cast("int").alias("pos"), F.struct(name.alias("name")).alias("target"),
+                        F.array(annotation).alias("annotationSets"))
 
-    def frame(hit: Column) -> Column:
+    def killing(attack: Column) -> Column:
+        elements = [element(F.lit(role), attack[part]["start"], attack[part]["length"])
+                    for role, part in (("Victim", "victim"), ("Agent", "attacker"))]
+        return frame(attack["pos"], F.lit("Killing"), F.array(*elements))
+
+    def triggered(hit: Column) -> Column:
         rule = F.element_at(rule_map, F.lower(hit["word"]))
-        annotation = F.struct(F.lit(0).alias("rank"), F.lit(1.0).alias("score"),
-                              F.transform(rule["elements"],
-                                          lambda e: element(hit["pos"], e)).alias("frameElements"))
-        return F.struct(F.struct(rule["frame"].alias("name")).alias("target"),
-                        F.array(annotation).alias("annotationSets"))
+        return frame(hit["pos"], rule["frame"], F.transform(
+            rule["elements"], lambda e: element(e["name"], hit["pos"] + e["offset"], e["length"])))
 
     indexed = F.transform("_words", lambda w, i: F.struct(w.alias("word"), i.alias("pos")))
     hits = F.filter(indexed, lambda t: F.map_contains_key(rule_map, F.lower(t["word"])))
-    return words.withColumn("frames", F.transform(hits, frame)).drop("_words")
+    frames = F.array_sort(F.concat(F.transform("_attacks", killing), F.transform(hits, triggered)))
+    return (words.withColumn("frames", F.transform(frames, lambda f: F.struct(f["target"], f["annotationSets"])))
+            .drop("_words", "_attacks"))
 
 
 def tag_story_roles(stories: DataFrame, rules=None) -> DataFrame:

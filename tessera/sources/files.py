@@ -83,21 +83,22 @@ def scan_matrix(spark: SparkSession, path: str, id_col: str = "item_id",
     cells = F.split(F.btrim(F.col("value"), F.lit(" \t")), r"[ \t]+", -1)
     return (scan_text(spark, path).where(F.btrim("value", F.lit(" \t")) != "")
             .select(cells.alias("_c"))
-            .select(F.get("_c", 0).try_cast("double").cast("bigint").alias(id_col),
+            .select(F.get("_c", 0).try_cast("decimal(38,10)").try_cast("bigint").alias(id_col),
                     F.transform(F.slice("_c", 2, F.greatest(F.size("_c") - 1, F.lit(0))),
                                 lambda x: x.try_cast("double")).alias(features_col)))
 
 
 def _hidden_files(folder: str, glob: str) -> list[str]:
     """Paths of files in ``folder`` whose names Spark's file sources skip (a leading
-    '_' or '.'), listed through pyarrow's file systems (local, HDFS, object stores)."""
+    '_' or '.'), listed through pyarrow's file systems (local, HDFS, object stores).  A folder
+    that pyarrow cannot open raises, so that no story is left out unnoticed."""
     from pyarrow import fs as pafs
 
     try:
         filesystem, base = pafs.FileSystem.from_uri(folder if "://" in folder else "file://" + folder)
         infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
-    except (OSError, ValueError):  # a scheme pyarrow cannot open: Spark's listing only
-        return []
+    except (OSError, ValueError) as error:
+        raise ValueError(f"{folder}: hidden files cannot be listed; pass include_hidden=False to do without them") from error
     return [i.path for i in infos
             if i.type == pafs.FileType.File and i.base_name[:1] in ("_", ".")
             and fnmatch.fnmatch(i.base_name, glob)]

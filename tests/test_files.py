@@ -56,6 +56,17 @@ def test_matrix_scan(spark, scratch):
     assert got == [(3, ()), (7, (1.0, None)), (12, (0.5, 0.0, 4.0))]
 
 
+def test_matrix_keeps_large_ids(spark, scratch):
+    _write_lines(scratch + "/m", ["9007199254740993 1", "9223372036854775807.0 2", "99999999999999999999 3", "x 4"])
+    got = {r.features[0]: r.item_id for r in FS.scan_matrix(spark, scratch + "/m").collect()}
+    assert got == {1.0: 2 ** 53 + 1, 2.0: 2 ** 63 - 1, 3.0: None, 4.0: None}
+
+
+def test_hidden_files_are_not_lost_unnoticed(spark):
+    with pytest.raises(ValueError, match="include_hidden"):
+        FS._hidden_files("nosuch://folder/stories", "*.txt")
+
+
 def test_story_folder_round_trip(spark, mid_dir, scratch):
     stored = read_table(spark, mid_dir, "story_files")
     folder = scratch + "/stories"

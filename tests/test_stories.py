@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import stories as S
-from tessera.sources.tables import FRAMES_TYPE
+from tessera.sources.tables import FRAMES_TYPE, read_table
 from tests.conftest import assert_same_rows, data_dir, duck
 
 SQL_CHECKED = [
@@ -132,9 +132,9 @@ def test_story_quarantine_matches_sql(spark, scale):
                      S.STORY_FILE_QUARANTINE_SQL)
 
 
-def _tag_in_python(sentence, rules=S.ROLE_RULES):
+def _tag_in_python(sentence, rules):
     import re
-    words = re.findall(r"[A-Za-z]+", sentence)
+    words = re.sub(r"[^A-Za-z0-9'\-\s]+", " | ", sentence, flags=re.ASCII).split()
     frames = []
     for pos, word in enumerate(words):
         rule = rules.get(word.lower())
@@ -151,13 +151,36 @@ def _tag_in_python(sentence, rules=S.ROLE_RULES):
     return frames
 
 
+def _frames(row):
+    return [(f.target.name, [(e.name, [(s.start, s.end, s.text) for s in e.spans])
+                             for e in f.annotationSets[0].frameElements]) for f in row.frames]
+
+
 def test_tagger_equals_python_rule(spark, mid_dir):
-    tagged = S.run_tag_roles(spark, mid_dir).collect()
-    assert tagged
-    for row in tagged:
-        got = [(f.target.name, [(e.name, [(s.start, s.end, s.text) for s in e.spans])
-                                for e in f.annotationSets[0].frameElements]) for f in row.frames]
-        assert got == _tag_in_python(row.sentence)
+    sentences = S.story_sentences(S.usable_stories(read_table(spark, mid_dir, "story_files")))
+    killing = {verb: ("Killing", [("Victim", 1, 2), ("Agent", -1, 1)]) for verb in (*S.KILLING_VERBS, "murder", "massacre")}
+    for rules in (S.ROLE_RULES, S.ROLE_RULES | killing):
+        tagged = S.tag_roles(sentences, rules, verbs=()).collect()
+        assert any(row.frames for row in tagged)
+        for row in tagged:
+            assert _frames(row) == _tag_in_python(row.sentence, rules)
+
+
+def test_tagger_knows_active_and_passive(spark):
+    # Invented sentences.  A remark between commas hides the victims of the fifth.
+    labelled = {
+        "Three villagers were killed by police": (["Three villagers"], ["police"]),
+        "Gunmen killed at least 12 civilians": (["12 civilians"], ["Gunmen"]),
+        "A bomb kills two officials in the capital": (["two officials"], ["A bomb"]),
+        "Residents said the mayor had been shot": (["the mayor"], []),
+        "Two men, both unarmed, were shot by soldiers": ([], ["soldiers"]),
+        "Forces massacred residents and murdered a doctor": (["residents", "a doctor"], ["Forces"]),
+        "Nobody was hurt": ([], [])}
+    rows = spark.createDataFrame([(s,) for s in labelled], "sentence string")
+    for row in S.tag_roles(rows).collect():
+        spans = {role: [s[2] for frame, elements in _frames(row) if frame == "Killing"
+                        for name, found in elements if name == role for s in found] for role in ("Victim", "Agent")}
+        assert (spans["Victim"], spans["Agent"]) == labelled[row.sentence], row.sentence
 
 
 def test_event_mentions_in_reading_order(spark):
