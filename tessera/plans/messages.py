@@ -119,6 +119,17 @@ def hashtag_counts(decoded: DataFrame) -> DataFrame:
     return tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
+def hashtag_moods(decoded: DataFrame) -> DataFrame:
+    """Per hashtag and UTC hour, the messages that carry it and how many of them score above,
+    at and below zero."""
+    scored = with_sentiment_score(tweets(decoded)).select(
+        F.explode(F.array_distinct(hashtags("text"))).alias("hashtag"), "kafka_ts", "score")
+    counts = scored.groupBy("hashtag", F.window("kafka_ts", "1 hour").alias("span")).agg(
+        F.count("*").alias("n_messages"), F.count_if(F.col("score") > 0).alias("positive"),
+        F.count_if(F.col("score") == 0).alias("neutral"), F.count_if(F.col("score") < 0).alias("negative"))
+    return counts.select("hashtag", F.col("span.start").alias("hour"), "n_messages", "positive", "neutral", "negative")
+
+
 def news_sentences(messages: DataFrame, topic: str = "news_text") -> DataFrame:
     """Numbered ASCII sentences of each news message (invalid bytes replaced, then
     non-ASCII deleted, then split on '. ')."""
@@ -217,6 +228,15 @@ SELECT hashtag, count(*) AS n_messages FROM (
 GROUP BY hashtag
 """
 
+HASHTAG_MOOD_BY_HOUR_SQL = f"""
+SELECT hashtag, date_trunc('hour', kafka_ts) AS hour, count(*) AS n_messages, count(*) FILTER (score > 0) AS positive,
+       count(*) FILTER (score = 0) AS neutral, count(*) FILTER (score < 0) AS negative
+FROM (SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, unnest({_TAGS_SQL}) AS hashtag
+      FROM ({_DECODED_SQL}) WHERE topic = 'tweets')
+JOIN ({SCORE_SENTIMENT_SQL}) USING (kafka_partition, kafka_offset)
+GROUP BY ALL
+"""
+
 NEWS_STREAM_SENTENCES_SQL = """
 SELECT kafka_partition, kafka_offset, CAST(generate_subscripts(pieces, 1) AS INTEGER) AS sent_no,
        unnest(pieces) AS sentence

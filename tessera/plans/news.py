@@ -255,7 +255,7 @@ def run_article_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-def _canonical_sql(site: str, url: str) -> str:
+def canonical_sql(site: str, url: str) -> str:
     fixed = f"regexp_replace({url}, '^(.*?\\.example)[^/]*', '\\1')"
     return (f"CASE WHEN {site} = 'quote_post' THEN replace({url}, '\"', '') "
             f"WHEN {site} = 'world_ledger' THEN regexp_extract({fixed}, '^([^:/]+://[^/]*)', 1) "
@@ -283,7 +283,7 @@ def _clean_sql(site: str, text: str) -> str:
     return f"replace({t}, chr(10), ' ')"
 
 
-_DATE_SQL = """
+FEED_DATE_SQL = """
 CASE WHEN regexp_full_match(published, '[A-Z][a-z]{2}, \\d{1,2} [A-Z][a-z]{2} \\d{4} \\d{2}:\\d{2}:\\d{2} (GMT|[+-]\\d{4})')
      THEN coalesce(try_strptime(substr(published, 6), '%d %b %Y %H:%M:%S %z'),
                    CAST(try_strptime(substr(published, 6), '%d %b %Y %H:%M:%S GMT') AS TIMESTAMPTZ))
@@ -291,7 +291,7 @@ CASE WHEN regexp_full_match(published, '[A-Z][a-z]{2}, \\d{1,2} [A-Z][a-z]{2} \\
      THEN CAST(try_strptime(published, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMPTZ) END
 """
 
-_SCAN_SQL = f"SELECT *, {_DATE_SQL} AS published_ts FROM feed_items WHERE pos <= 100"
+_SCAN_SQL = f"SELECT *, {FEED_DATE_SQL} AS published_ts FROM feed_items WHERE pos <= 100"
 
 FEED_ITEM_SCAN_SQL = f"""
 SELECT site, pos, title, url, published_ts, fetched_at FROM ({_SCAN_SQL})
@@ -306,7 +306,7 @@ FROM ({_SCAN_SQL}) GROUP BY site
 """
 
 CANONICAL_URLS_SQL = f"""
-SELECT site, url, {_canonical_sql('site', 'url')} AS canonical_url
+SELECT site, url, {canonical_sql('site', 'url')} AS canonical_url
 FROM (SELECT DISTINCT site, url FROM feed_items)
 """
 
@@ -333,7 +333,7 @@ SELECT file_name, json_extract_string(content, '$.URL') AS url,
        json_extract_string(content, '$.SITE') AS site,
        json_extract_string(content, '$.TITLE') AS title,
        json_extract_string(content, '$.STORY') AS story,
-       {_canonical_sql("json_extract_string(content, '$.SITE')", "json_extract_string(content, '$.URL')")}
+       {canonical_sql("json_extract_string(content, '$.SITE')", "json_extract_string(content, '$.URL')")}
          AS canonical_url
 FROM (SELECT * FROM story_files
       WHERE CASE WHEN json_valid(content) THEN coalesce(json_type(content) = 'OBJECT', false)
@@ -345,7 +345,7 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT c.*, row_number() OVER (PARTITION BY canonical_url ORDER BY fetched_at, pos, url,
                     site NULLS FIRST, title NULLS FIRST, lang NULLS FIRST,
                     published_ts NULLS FIRST, html NULLS FIRST) AS rn
-  FROM (SELECT *, {_canonical_sql('site', 'url')} AS canonical_url FROM ({_SCAN_SQL})
+  FROM (SELECT *, {canonical_sql('site', 'url')} AS canonical_url FROM ({_SCAN_SQL})
         WHERE source_group IN ('wire', 'international', 'regional', 'local')
           AND lang IN ('english', 'arabic')) c
   WHERE canonical_url NOT IN (SELECT canonical_url FROM ({_STORED_DOCS_SQL})

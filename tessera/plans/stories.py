@@ -65,7 +65,7 @@ def parse_story_files(story_files: DataFrame) -> DataFrame:
 
     The document is parsed once, as the first of two array elements: text behind the
     object makes the array invalid, and a second object makes it longer."""
-    fields = "array<struct<STORY string, URL string, TITLE string, SITE string, LANG string, last boolean>>"
+    fields = "array<struct<STORY string, URL string, TITLE string, SITE string, LANG string, DATE string, last boolean>>"
     parsed = computed(story_files, "_d", F.from_json(
         F.concat(F.lit("["), "content", F.lit(',{"last":true}]')), fields, STORY_JSON))
     document, last = F.get("_d", 0), F.get("_d", 1)
@@ -87,7 +87,7 @@ def parse_story_files(story_files: DataFrame) -> DataFrame:
         F.regexp_replace("file_name", r"\.txt\z", "").alias("doc_id"),
         "file_name",
         field("STORY").alias("story"), field("URL").alias("url"), field("TITLE").alias("title"),
-        field("SITE").alias("site"), field("LANG").alias("lang"),
+        field("SITE").alias("site"), field("LANG").alias("lang"), field("DATE").alias("date"),
         reason.alias("reason"))
 
 

@@ -39,6 +39,7 @@ FRAME_SCHEMA = ("kafka_partition int, kafka_offset bigint, sent_no int, sentence
                 f"frames {FRAMES_TYPE}")
 TOTALS_SCHEMA = "positive bigint, neutral bigint, negative bigint"
 HASHTAG_SCHEMA = "hashtag string, n_messages bigint"
+MOOD_SCHEMA = "hashtag string, hour timestamp, n_messages bigint, positive bigint, neutral bigint, negative bigint"
 LINK_SCHEMA = "canonical_url string, site string, url string"
 SENTENCE_SCHEMA = "kafka_partition int, kafka_offset bigint, sent_no int, sentence string"
 MENTION_SCHEMA = ("kafka_offset bigint, kafka_ts timestamp, sent_no int, span_no int, role string, "
@@ -159,6 +160,24 @@ def run_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, os.path.join(out, "changes"), ["hashtag"], HASHTAG_SCHEMA)
 
 
+def start_hashtag_moods(messages: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+    """Mood about each hashtag by hour, refreshed each minute for a dashboard.
+
+    There is no watermark, so a message counts in its own hour however late it comes; the
+    state holds one row of counts for each hashtag and hour."""
+    return start(M.hashtag_moods(M.decode_messages(messages)), os.path.join(out, "_checkpoint"),
+                 write_changes(os.path.join(out, "changes")), output_mode="update",
+                 trigger=trigger or DASHBOARD_REFRESH)
+
+
+def run_hashtag_mood_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the message log; positive, neutral and negative messages per hashtag and hour."""
+    out = job_dir(spark, "hashtag_mood_by_hour", data_dir)
+    run_to_end(start_hashtag_moods(read_table_stream(spark, data_dir, "stream_messages"), out,
+                                   trigger={"availableNow": True}))
+    return read_current(spark, os.path.join(out, "changes"), ["hashtag", "hour"], MOOD_SCHEMA)
+
+
 # ------------------------------------------------------------------ news sentences
 
 def start_news_sentences(messages: DataFrame, out: str, trigger: dict | None = None
