@@ -3,8 +3,9 @@
 One zstandard dictionary is trained on ordinary texts and one on the short pieces of words that
 toxic texts hold more often; pieces, since insults are inflected, and since some scripts put no
 blanks between words.  Every window of a whole text is compressed with the ordinary dictionary
-and with both together; the bytes that the toxic one saves, against the length of the text, are
-the text's distance.
+and with both together.  The bytes that the toxic one saves in a passage, against its length, are
+the passage's distance; the highest of a text decides, so harmless text around an insult doesn't
+hide it.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ WINDOW = 24  # bytes
 PIECE = 6  # bytes of a piece of a word, blanks around the word included: the shortest match looked for
 NEAR = 12  # bytes within which only the strongest piece of a word is taken
 GAP = b"\0"  # stands between pieces, so that nothing else in the toxic dictionary matches text
-STEADY = 300  # bytes added to a text's length, so that one word in a short text counts less
+PASSAGE = 100  # windows of a passage; a shorter text is one
+STEADY = 300  # bytes added to a passage's length, so that one word in a short text counts less
 
 
 class ToxicityModel(NamedTuple):
@@ -104,15 +106,17 @@ def _length_function(content: bytes) -> Callable[[bytes], int]:
 
 
 def distance_function(ordinary: bytes, toxic: bytes) -> Callable[[str], float]:
-    """The bytes that the toxic dictionary saves in all windows of a text, per byte of it.
+    """The most bytes that the toxic dictionary saves in a passage of a text, per byte of it.
 
     The toxic dictionary stands next to the window, where references are shortest; gaps
     take its place in the other."""
     without, along = _length_function(ordinary + GAP * len(toxic)), _length_function(ordinary + toxic)
 
     def distance(text: str) -> float:
-        data = written(text)
-        return sum(max(0, without(window) - along(window)) for window in windows(data, WINDOW)) / (len(data) + STEADY)
+        found = [(max(0, without(window) - along(window)), len(window)) for window in windows(written(text), WINDOW)]
+        sums, span = np.cumsum([(0, 0), *found], axis=0), min(PASSAGE, len(found))
+        saved, length = (sums[span:] - sums[:len(sums) - span]).T
+        return float((saved / (length + STEADY)).max())
 
     return distance
 

@@ -181,6 +181,18 @@ def test_toxicity_reads_whole_words(letters, insult, blank):
     assert min(distance(text(insult)) for _ in range(40)) > max(distance(text(harmless)) for _ in range(40))
 
 
+def test_harmless_text_does_not_hide_insults(spark):
+    # Invented insults, alone and with ten harmless texts around them.
+    rows = [(i, words(ENGLISH + ["blockhead", "nitwit"] * (i % 2), 150, i), i % 2) for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    model = fit_toxicity_model(frame, frame, label="label")
+    plain = [words(ENGLISH, 150, 2000 + i) for i in range(10)]
+    mixed = [" ".join([*plain[:5], words(ENGLISH + ["blockhead", "nitwit"] * 2, 150, 3000 + i), *plain[5:]]) for i in range(20)]
+    texts = spark.createDataFrame([(text,) for text in [" ".join(plain), *mixed]], "text string")
+    scores = [row[0] for row in texts.select(toxicity_score(model)).collect()]
+    assert scores[0] < 0.3 <= min(scores[1:])
+
+
 def slow_patterns(text):
     def luhn(d):
         return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(d[::-1])) % 10 == 0
