@@ -117,9 +117,9 @@ def run_als_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_predictions(latest, fit_ratings_model(latest))
 
 
-def run_recommend_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest-predicted movies per user."""
-    return recommend_top_items(fit_ratings_model(_latest(spark, data_dir)))
+def run_recommend_top_items(spark: SparkSession, data_dir: str, k: int = TOP_ITEMS) -> DataFrame:
+    """The ``k`` highest-predicted movies per user."""
+    return recommend_top_items(fit_ratings_model(_latest(spark, data_dir)), k)
 
 
 def run_recommender_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,9 +77,9 @@ def run_feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_coverage_gaps(fetched_links(read_table(spark, data_dir, "feed_fetches")))
 
 
-def run_violence_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored stories that report violence, day by day, against the four weeks before."""
-    return violence_trend(read_table(spark, data_dir, "story_files"))
+def run_violence_trend(spark: SparkSession, data_dir: str, usual_days: int = USUAL_DAYS) -> DataFrame:
+    """Stored stories that report violence, day by day, against the ``usual_days`` days before."""
+    return violence_trend(read_table(spark, data_dir, "story_files"), usual_days)
 
 
 # Reference SQL (DuckDB) over the raw tables.

@@ -240,39 +240,39 @@ def validate_businesses(businesses: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- runners (spark, data_dir)
 
-def run_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten businesses with the highest mean stars, ties by id."""
-    return top_rated(_reviews(spark, data_dir))
+def run_top_rated(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` businesses with the highest mean stars, ties by id."""
+    return top_rated(_reviews(spark, data_dir), k)
 
 
-def run_top_rated_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing details of the ten top-rated ids; unlisted ids leave gaps."""
-    return top_rated_details(_reviews(spark, data_dir), _businesses(spark, data_dir))
+def run_top_rated_details(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Listing details of the ``k`` top-rated ids; unlisted ids leave gaps."""
+    return top_rated_details(_reviews(spark, data_dir), _businesses(spark, data_dir), k)
 
 
-def run_top_rated_listed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-rated listing rows, joining listings before ranking."""
-    return top_rated_listed(_reviews(spark, data_dir), _businesses(spark, data_dir))
+def run_top_rated_listed(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` best-rated listing rows, joining listings before ranking."""
+    return top_rated_listed(_reviews(spark, data_dir), _businesses(spark, data_dir), k)
 
 
-def run_top_rated_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-rated listing rows as numbered report lines."""
-    return top_rated_report_lines(_reviews(spark, data_dir), _businesses(spark, data_dir))
+def run_top_rated_report_lines(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` best-rated listing rows as numbered report lines."""
+    return top_rated_report_lines(_reviews(spark, data_dir), _businesses(spark, data_dir), k)
 
 
-def run_categories_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct categories of listings whose address contains 'Palo Alto'."""
-    return categories_in_place(_businesses(spark, data_dir))
+def run_categories_in_place(spark: SparkSession, data_dir: str, place: str = "Palo Alto") -> DataFrame:
+    """Distinct categories of listings whose address contains ``place``."""
+    return categories_in_place(_businesses(spark, data_dir), place)
 
 
-def run_ratings_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User and stars of each review of a business with 'Stanford' in its address."""
-    return ratings_in_place(_reviews(spark, data_dir), _businesses(spark, data_dir))
+def run_ratings_in_place(spark: SparkSession, data_dir: str, place: str = "Stanford") -> DataFrame:
+    """User and stars of each review of a business with ``place`` in its address."""
+    return ratings_in_place(_reviews(spark, data_dir), _businesses(spark, data_dir), place)
 
 
-def run_ratings_for_mention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User and stars per review and qualifying listing mentioning 'Stanford'."""
-    return ratings_for_mention(_reviews(spark, data_dir), _businesses(spark, data_dir))
+def run_ratings_for_mention(spark: SparkSession, data_dir: str, text: str = "Stanford") -> DataFrame:
+    """User and stars per review and qualifying listing mentioning ``text``."""
+    return ratings_for_mention(_reviews(spark, data_dir), _businesses(spark, data_dir), text)
 
 
 def run_business_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
