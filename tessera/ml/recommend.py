@@ -13,6 +13,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.ml.top_products import top_products
 from tessera.plans.movies import latest_ratings
 from tessera.session import shared_dir
 from tessera.sources.tables import read_table
@@ -56,17 +57,9 @@ def recommender_error(latest: DataFrame, model: ALSModel) -> DataFrame:
 def recommend_top_items(model: ALSModel, k: int = TOP_ITEMS) -> DataFrame:
     """The ``k`` highest-predicted items per user, ties by item id, ranked from 1.
 
-    ``recommendForAllUsers`` multiplies blocks of user and item factors and keeps a
-    running top-k per user block, so no (user, item) pair table is materialised.
-    """
-    recs = model.recommendForAllUsers(k)
-    ordered = F.sort_array(F.transform(
-        "recommendations",
-        lambda r: F.struct((-r["rating"]).alias("neg"), r["item_id"].alias("item_id"))))
-    return (recs.select("user_id", F.posexplode(ordered).alias("pos", "rec"))
-                .select("user_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                        F.col("rec.item_id").alias("item_id"),
-                        (-F.col("rec.neg")).cast("double").alias("prediction")))
+    Every item counts, but a user is only scored with those whose factors are long enough, and
+    point in a near enough direction, to be among the user's best."""
+    return top_products(model.userFactors, model.itemFactors, k)
 
 
 def recommender_selection(latest: DataFrame, ranks=(5, 10), regularisations=(0.01, 0.1)) -> DataFrame:
